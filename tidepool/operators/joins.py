@@ -1,0 +1,19 @@
+"""Joins against a side that is usually small, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",
+                 row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast ``small`` when it has at most ``row_limit`` rows, else a shuffled join.
+
+    The check counts at most ``row_limit + 1`` rows, so it stays cheap on a large side.
+    """
+    fits = small.limit(row_limit + 1).count() <= row_limit
+    return big.join(F.broadcast(small) if fits else small, on, how)
