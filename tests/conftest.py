@@ -16,6 +16,10 @@ def _data_dir() -> str:
     return path
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join([REPO, os.environ.get("PYTHONPATH", "")]).rstrip(os.pathsep)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=8, shuffle_partitions=8, app="tidepool-tests")

@@ -58,3 +58,27 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, *package_dirs: str) -> None:
+    """Make local packages importable by Python workers (``addPyFile`` of a zip of each).
+
+    Jobs with Arrow-batched Python steps (header census, network training) need the
+    package on every executor; on a cluster it may instead be installed or passed with
+    ``--py-files``. Each package is shipped once per session.
+    """
+    import shutil
+
+    for pkg in package_dirs:
+        pkg = os.path.abspath(pkg)
+        key = (id(spark.sparkContext), pkg)
+        if key in _SHIPPED:
+            continue
+        out = tempfile.mkdtemp(prefix="tidepool-pkg-")
+        archive = shutil.make_archive(os.path.join(out, os.path.basename(pkg)), "zip",
+                                      root_dir=os.path.dirname(pkg), base_dir=os.path.basename(pkg))
+        spark.sparkContext.addPyFile(archive)
+        _SHIPPED.add(key)

@@ -138,7 +138,9 @@ def _read_headers(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
 
 def header_census(files: DataFrame) -> DataFrame:
     """``path`` and ``header`` (first line, null for an empty file) of every file, read in parallel."""
-    return files.select("path").mapInPandas(_read_headers, "path string, header string")
+    paths = files.select("path")
+    slots = files.sparkSession.sparkContext.defaultParallelism
+    return paths.coalesce(slots).mapInPandas(_read_headers, "path string, header string")
 
 
 def schema_for_header(header: str, types: dict[str, T.DataType] = BAR_TYPES) -> T.StructType:
