@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -130,6 +131,34 @@ def mse_of(df: DataFrame, theta: np.ndarray, hidden: int, x: str = "x", y: str =
     return float(value) if value is not None else float("nan")
 
 
+def mse_per_theta(df: DataFrame, thetas: list[np.ndarray], hidden: int,
+                  x: str = "x", y: str = "y") -> list[float]:
+    """Mean squared error of each parameter vector over ``df``, in one pass.
+
+    Each Arrow batch is scored for every vector with NumPy and reduced to sums of squared
+    errors; Spark adds the per-batch sums. Weights as expression literals would instead
+    compile a new plan for every vector. Rows with a null input or label are skipped.
+    """
+    if not thetas:
+        return []
+    stack = [np.asarray(th, dtype=float) for th in thetas]
+
+    def partial_sums(batches):
+        for pdf in batches:
+            xs = pdf[x].to_numpy(dtype=float, na_value=np.nan)
+            ys = pdf[y].to_numpy(dtype=float, na_value=np.nan)
+            keep = ~(np.isnan(xs) | np.isnan(ys))
+            xs, ys = xs[keep], ys[keep]
+            sse = [float(np.dot(e, e)) for e in (forward(th, xs, hidden) - ys for th in stack)]
+            yield pd.DataFrame({"i": np.arange(len(stack), dtype="int32"), "sse": sse,
+                                "n": np.full(len(stack), len(ys), dtype="int64")})
+
+    sums = (df.select(x, y).mapInPandas(partial_sums, "i int, sse double, n long")
+            .groupBy("i").agg(F.sum("sse").alias("sse"), F.sum("n").alias("n")).collect())
+    by_epoch = {r.i: (r.sse / r.n if r.n else float("nan")) for r in sums}
+    return [by_epoch.get(i, float("nan")) for i in range(len(stack))]
+
+
 def train(train_rows: DataFrame, test_rows: DataFrame | None, cfg: NetworkConfig = NetworkConfig()) -> TrainedNetwork:
     """Train on ``train_rows`` (columns ``x``, ``y``, ``order_key``, ``shard``).
 
@@ -142,21 +171,33 @@ def train(train_rows: DataFrame, test_rows: DataFrame | None, cfg: NetworkConfig
     v = np.zeros_like(theta)
     t = 0
     history = []
-    for epoch in range(1, cfg.epochs + 1):
-        results = (train_rows.groupBy("shard")
-                   .applyInPandas(_epoch_fn(theta.tolist(), m.tolist(), v.tolist(), t, epoch, cfg), _SHARD_SCHEMA)
-                   .collect())
-        if not results:
-            break
-        total = sum(r.n for r in results)
-        weights = [r.n / total for r in results]
-        theta = sum(w * np.asarray(r.theta) for w, r in zip(weights, results))
-        m = sum(w * np.asarray(r.m) for w, r in zip(weights, results))
-        v = sum(w * np.asarray(r.v) for w, r in zip(weights, results))
-        t = max(r.steps for r in results)
-        loss = sum(r.loss_sum for r in results) / total
-        val = mse_of(test_rows, theta, cfg.hidden) if test_rows is not None else float("nan")
-        history.append((epoch, loss, val))
+    # Shuffle the training rows into their shards once; every epoch then groups the
+    # persisted partitions without another exchange. Lost blocks are recomputed from the
+    # inputs, which callers pass in already cut from their lineage.
+    shards = (train_rows.select("shard", "order_key", "x", "y").repartition("shard")
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    losses, thetas = [], []
+    try:
+        for epoch in range(1, cfg.epochs + 1):
+            results = (shards.groupBy("shard")
+                       .applyInPandas(_epoch_fn(theta.tolist(), m.tolist(), v.tolist(), t, epoch, cfg),
+                                      _SHARD_SCHEMA)
+                       .collect())
+            if not results:
+                break
+            total = sum(r.n for r in results)
+            weights = [r.n / total for r in results]
+            theta = sum(w * np.asarray(r.theta) for w, r in zip(weights, results))
+            m = sum(w * np.asarray(r.m) for w, r in zip(weights, results))
+            v = sum(w * np.asarray(r.v) for w, r in zip(weights, results))
+            t = max(r.steps for r in results)
+            losses.append(sum(r.loss_sum for r in results) / total)
+            thetas.append(theta)
+    finally:
+        shards.unpersist()
+    # The held-out loss never steers training, so all epochs are scored in one pass.
+    held_out = mse_per_theta(test_rows, thetas, cfg.hidden) if test_rows is not None else [float("nan")] * len(thetas)
+    history = [(e + 1, loss, val) for e, (loss, val) in enumerate(zip(losses, held_out))]
     return TrainedNetwork(theta, cfg, history)
 
 
