@@ -14,6 +14,7 @@ CASES = [
     (J.trading_report, J.TRADING_REPORT_SQL),
     (J.round_numeric, J.ROUND_NUMERIC_SQL),
     (J.daily_ohlc, J.DAILY_OHLC_SQL),
+    (J.daily_vwap, J.DAILY_VWAP_SQL),
     (J.report_lead_global, J.REPORT_LEAD_GLOBAL_SQL),
     (J.report_lead_by_isin, J.REPORT_LEAD_BY_ISIN_SQL),
     (J.morning_volatility_topk, J.MORNING_VOLATILITY_TOPK_SQL),

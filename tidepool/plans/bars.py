@@ -129,6 +129,36 @@ FROM g LEFT JOIN o ON g.ISIN = o.ISIN AND g.Date = o.Date
        LEFT JOIN c ON g.ISIN = c.ISIN AND g.Date = c.Date
 """
 
+def daily_vwap(spark: SparkSession, root: str) -> DataFrame:
+    """Volume-weighted average EndPrice per instrument and day over valid, de-duplicated bars.
+
+    A bar weighs its TradedVolume when it has an EndPrice and a positive volume; other bars
+    carry no weight, and a day without weighted volume has a null price. The shuffle on
+    (ISIN, Date) serves both the de-duplication and the aggregation, as in the daily OHLC.
+    """
+    valid = trade_bars(spark, root).where(valid_bar()).select(*BAR_DATA_COLUMNS)
+    distinct = valid.repartition("ISIN", "Date").dropDuplicates(BAR_DATA_COLUMNS)
+    weight = F.when(F.col("EndPrice").isNotNull() & (F.col("TradedVolume") > 0), F.col("TradedVolume"))
+    return (distinct.groupBy("ISIN", "Date")
+            .agg(F.sum(weight).alias("weighted_volume"),
+                 F.sum(weight * F.col("EndPrice")).alias("_value"))
+            .select("ISIN", F.to_date("Date").alias("Date"), "weighted_volume",
+                    (F.col("_value") / F.col("weighted_volume")).alias("vwap")))
+
+
+DAILY_VWAP_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT ISIN, Mnemonic, SecurityDesc, SecurityType, Currency, SecurityID, Date, Time,
+         StartPrice, MaxPrice, MinPrice, EndPrice, NumberOfTrades, TradedVolume
+  FROM trade_bars WHERE {_VALID_BAR_SQL})
+SELECT ISIN, CAST(Date AS DATE) AS Date,
+       CAST(sum(TradedVolume) FILTER (WHERE EndPrice IS NOT NULL AND TradedVolume > 0) AS BIGINT)
+         AS weighted_volume,
+       sum(TradedVolume * EndPrice) FILTER (WHERE EndPrice IS NOT NULL AND TradedVolume > 0)
+         / sum(TradedVolume) FILTER (WHERE EndPrice IS NOT NULL AND TradedVolume > 0) AS vwap
+FROM v GROUP BY ISIN, Date
+"""
+
 # ---------------------------------------------------------------- positional leads
 
 LEAD_OFFSET = 7
