@@ -1,16 +1,16 @@
 """Session helpers: a tuned local session for tests and tools, and a shared work folder.
 
-Jobs that write (snapshots, streams, staged tables) need a folder every executor can
-reach. On a cluster that is ``spark.checkpoint.dir``; the helpers below read it from the
-session and only fall back to a fresh temporary folder when it is unset (local runs).
+Jobs that write (snapshots, streams, checkpoints) need a folder every executor can reach: the
+one in ``spark.checkpoint.dir``. A cluster session sets it; ``local_session`` takes a new
+temporary folder where Spark's defaults name none.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 WORK_DIR_CONF = "spark.checkpoint.dir"
@@ -18,7 +18,7 @@ WORK_DIR_CONF = "spark.checkpoint.dir"
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tidepool") -> SparkSession:
     """A local session with the settings the jobs assume (UTC, AQE, no UI)."""
-    return (
+    builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
@@ -30,56 +30,27 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tidep
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "16g")
-        .getOrCreate()
     )
+    if not SparkConf().get(WORK_DIR_CONF, None):
+        builder = builder.config(WORK_DIR_CONF, tempfile.mkdtemp(prefix="tidepool-"))
+    return builder.getOrCreate()
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; set to a temporary one if unset."""
+    """The folder named by ``spark.checkpoint.dir``, which the driver and every executor share.
+
+    Spark fixes this setting when a session starts, so a session without it cannot run jobs
+    that write; they stop here with an explanation instead of failing on one executor.
+    """
     root = spark.conf.get(WORK_DIR_CONF, None)
     if not root:
-        root = tempfile.mkdtemp(prefix="tidepool-")
-        spark.conf.set(WORK_DIR_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
+        raise ValueError(f"set {WORK_DIR_CONF} to a folder that the driver and all executors share")
     return root
 
 
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, uniquely named folder under the shared root for one run of one job."""
-    root = shared_root(spark)
-    path = f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=False)
+    path = f"{shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(target)
     return path
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a reliable, shared target."""
-    root = shared_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
-_SHIPPED: set[tuple[int, str]] = set()
-
-
-def ship_package(spark: SparkSession, *package_dirs: str) -> None:
-    """Make local packages importable by Python workers (``addPyFile`` of a zip of each).
-
-    Jobs with Arrow-batched Python steps (header census, network training) need the
-    package on every executor; on a cluster it may instead be installed or passed with
-    ``--py-files``. Each package is shipped once per session.
-    """
-    import shutil
-
-    for pkg in package_dirs:
-        pkg = os.path.abspath(pkg)
-        key = (id(spark.sparkContext), pkg)
-        if key in _SHIPPED:
-            continue
-        out = tempfile.mkdtemp(prefix="tidepool-pkg-")
-        archive = shutil.make_archive(os.path.join(out, os.path.basename(pkg)), "zip",
-                                      root_dir=os.path.dirname(pkg), base_dir=os.path.basename(pkg))
-        spark.sparkContext.addPyFile(archive)
-        _SHIPPED.add(key)
