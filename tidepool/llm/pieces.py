@@ -23,9 +23,10 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: How the vocabulary writes a blank. Here it stays a blank, which keeps most words at a byte per character.
 MARK = "▁"
 #: Words whose pieces a task remembers; then it starts anew, which bounds its memory.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 
 
 class Pieces:
@@ -34,18 +35,18 @@ class Pieces:
     def __init__(self, path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
-        names = [model.id_to_piece(i) for i in range(size)]
+        names = [model.id_to_piece(i).replace(MARK, " ") for i in range(size)]
         special = [model.is_control(i) or model.is_unknown(i) or model.is_byte(i) for i in range(size)]
         self.rank = {n: (-model.get_score(i), i) for i, n in enumerate(names) if not special[i]}
         self.ids = {n: r[1] for n, r in self.rank.items()}
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.longest = max(map(len, self.ids))
-        self.text = [b"" if s else n.replace(MARK, " ").encode() for n, s in zip(names, special)]
+        self.text = [b"" if s else n.encode() for n, s in zip(names, special)]
         for b, i in enumerate(self.bytes):
             self.text[i] = bytes([b])
         inner = {c for n in self.ids if len(n) > 1 for c in n}
         alone = "".join(c for c in "\n\r\t" if c not in inner)  # characters that join no piece end a word
-        self.word = re.compile(f"{MARK}*[^{MARK}{alone}]+|{MARK}+" + (f"|[{alone}]" if alone else ""))
+        self.word = re.compile(f" *[^ {alone}]+| +" + (f"|[{alone}]" if alone else ""))
         self.known: dict[str, bytes] = {}
         self.fits: dict[tuple[str, str], bool] = {}
 
@@ -107,7 +108,7 @@ class Pieces:
 
     def encode(self, texts: list[str | None]) -> pa.Array:
         """Piece ids of each text; null and empty texts have none."""
-        split = [self.word.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
+        split = [self.word.findall(" " + t.replace(MARK, " ")) if t else [] for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         self.learn(set().union(*split) - self.known.keys())
