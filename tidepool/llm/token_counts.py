@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidepool.llm.once import with_once
+
 BLOCK_TOKENS = 1 << 20
 
 
@@ -36,8 +38,9 @@ def token_counts(
     size = block_tokens * width
     begin = F.explode(F.sequence(F.lit(0), F.col("length").cast("int") - 1, F.lit(size)))
     blocks = files.select("path", (F.col("length") / width).cast("long").alias("tokens"), "content", begin.alias("begin"))
-    part = F.substring("content", F.col("begin") + 1, F.lit(size))
-    scanned = blocks.select("path", "tokens", (F.col("begin") / width).cast("long").alias("begin"), separators(part).alias("at"))
+    # The part leaves the row of the whole file before it goes to Python, or each would carry the file along.
+    parts = with_once(blocks, part=F.substring("content", F.col("begin") + 1, F.lit(size))).drop("content")
+    scanned = parts.select("path", "tokens", (F.col("begin") / width).cast("long").alias("begin"), separators("part").alias("at"))
     before = Window.partitionBy("path").orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)
     last = F.col("begin") + F.element_at("at", -1)
     stitched = scanned.select(
