@@ -16,9 +16,9 @@ MORNING_END = "12:00"
 # Fixed euro to peso rate applied to the closing price.
 MXN_PER_EUR = 19.09
 
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-HHMM_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
-ISIN_PATTERN = r"^[A-Z0-9]{12}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+HHMM_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"
+ISIN_PATTERN = r"^[A-Z0-9]{12}\z"
 
 
 def _col(c) -> Column:

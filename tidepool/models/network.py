@@ -1,15 +1,15 @@
 """A small regression network (one input, one hidden ReLU layer, one linear output) trained
 on Spark.
 
-Training runs one Spark job per epoch. Rows are assigned to shards by key hash, with
-enough shards that each stays within ``rows_per_shard``; every shard runs mini-batch Adam
+Training runs one Spark job per epoch. Rows are dealt by key hash to a fixed number of
+shards, whatever their count; every shard runs mini-batch Adam
 over its rows in NumPy inside ``applyInPandas``, starting from the same weights and
 optimizer state, and the driver averages the returned weights and moments by shard size
 (model averaging). With one shard this is plain mini-batch Adam. Only the 193 weights and
 their moments travel between the driver and the tasks.
 
-Scoring and held-out loss never leave the JVM: the forward pass is written as built-in
-column expressions with the weights as literals.
+Predictions are built-in column expressions with the weights as literals. The held-out loss of
+all epochs is one Arrow-batched pass.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ class NetworkConfig:
     beta2: float = 0.999
     epsilon: float = 1e-7
     seed: int = 42
-    rows_per_shard: int = 500_000
+    shards: int = 4
 
 
 @dataclass
@@ -125,12 +125,6 @@ def predict_column(theta: np.ndarray, x: Column | str, hidden: int) -> Column:
     return F.when(xc.isNotNull(), terms[0] + F.lit(float(b2)))
 
 
-def mse_of(df: DataFrame, theta: np.ndarray, hidden: int, x: str = "x", y: str = "y") -> float:
-    err = predict_column(theta, x, hidden) - F.col(y)
-    value = df.agg(F.avg(err * err)).collect()[0][0]
-    return float(value) if value is not None else float("nan")
-
-
 def mse_per_theta(df: DataFrame, thetas: list[np.ndarray], hidden: int,
                   x: str = "x", y: str = "y") -> list[float]:
     """Mean squared error of each parameter vector over ``df``, in one pass.
@@ -201,11 +195,5 @@ def train(train_rows: DataFrame, test_rows: DataFrame | None, cfg: NetworkConfig
     return TrainedNetwork(theta, cfg, history)
 
 
-def shard_count(n_rows: int, rows_per_shard: int) -> int:
-    return max(1, -(-n_rows // rows_per_shard))
-
-
-def with_shards(df: DataFrame, key: Column, n_rows: int, cfg: NetworkConfig) -> DataFrame:
-    shards = shard_count(n_rows, cfg.rows_per_shard)
-    return df.withColumn("shard", F.pmod(F.xxhash64(key), F.lit(shards)).cast("int"))
-
+def with_shards(df: DataFrame, key: Column, cfg: NetworkConfig) -> DataFrame:
+    return df.withColumn("shard", F.pmod(F.xxhash64(key), F.lit(cfg.shards)).cast("int"))

@@ -4,9 +4,8 @@ Two fitters give the same predictions:
 
 - ``fit_mllib``: the MLlib pipeline (imputer, scaler, entity index, one-hot encoding,
   assembly, ``LinearRegression`` with the normal-equation solver). The design has one
-  column per entity, so it is used while the entity count stays within MLlib's
-  normal-equation limit.
-- ``fit_absorbed``: the same model with the entity effects absorbed (Frisch-Waugh-Lovell):
+  column per entity, so it suits at most about 4,000 entities.
+- ``fit_absorbed``, the default: the same model with the entity effects absorbed (Frisch-Waugh-Lovell):
   centre the label and the features within each entity, solve the small p x p normal
   equations from one aggregate, and predict ``entity mean + beta . (x - entity means)``.
   Its work is a grouped aggregate and a join, so it scales with any number of entities.
@@ -25,10 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.models.features import _as_double, fit_features
-from tidepool.operators.joins import join_checked
-
-# MLlib solves normal equations for at most this many features.
-NORMAL_EQUATION_LIMIT = 4096
 
 
 @dataclass
@@ -61,13 +56,9 @@ def fit_mllib(train: DataFrame, label: str, columns: Sequence[str], entity: str
 
 
 def fit_absorbed(train: DataFrame, label: str, columns: Sequence[str], entity: str = "Entity") -> PanelFit:
-    feats = fit_features(train, columns, entity, index_invalid="keep")
-    used = feats.used
-    imputer_model = feats.model.stages[0] if used else None
-    surrogates = {}
-    if imputer_model is not None:
-        row = imputer_model.surrogateDF.collect()[0]
-        surrogates = {c: row[f"_v_{c}"] for c in used}
+    known = _as_double(train, columns).agg(*[F.avg(f"_v_{c}").alias(c) for c in columns]).first().asDict()
+    surrogates = {c: mean for c, mean in known.items() if mean is not None}
+    used = list(surrogates)
 
     def filled(df: DataFrame) -> DataFrame:
         base = _as_double(df, used)
@@ -75,7 +66,7 @@ def fit_absorbed(train: DataFrame, label: str, columns: Sequence[str], entity: s
 
     tr = filled(train)
     means = tr.groupBy(entity).agg(F.avg(label).alias("_my"), *[F.avg(f"_f_{c}").alias(f"_m_{c}") for c in used])
-    centred = join_checked(tr, means, entity).select(
+    centred = tr.join(means, entity).select(
         (F.col(label) - F.col("_my")).alias("_y"), *[(F.col(f"_f_{c}") - F.col(f"_m_{c}")).alias(f"_x_{c}") for c in used])
     beta = np.zeros(len(used))
     if used:
@@ -92,7 +83,7 @@ def fit_absorbed(train: DataFrame, label: str, columns: Sequence[str], entity: s
         beta = np.linalg.lstsq(xx, xy, rcond=None)[0]
 
     def score(df: DataFrame) -> DataFrame:
-        scored = join_checked(filled(df), means, entity, "left")
+        scored = filled(df).join(means, entity, "left")
         pred = F.col("_my")
         for b, c in zip(beta, used):
             pred = pred + F.lit(float(b)) * (F.col(f"_f_{c}") - F.col(f"_m_{c}"))
@@ -103,9 +94,6 @@ def fit_absorbed(train: DataFrame, label: str, columns: Sequence[str], entity: s
 
 
 def fit_panel(train: DataFrame, label: str, columns: Sequence[str], entity: str = "Entity",
-              method: str = "auto") -> PanelFit:
-    """Fit on ``train``; ``auto`` takes MLlib while the design fits its normal equations."""
-    if method == "auto":
-        n_entities = train.select(entity).distinct().limit(NORMAL_EQUATION_LIMIT + 1).count()
-        method = "mllib" if n_entities + len(columns) <= NORMAL_EQUATION_LIMIT else "absorbed"
+              method: str = "absorbed") -> PanelFit:
+    """Fit on ``train`` with absorbed entity effects, or with MLlib where ``method`` is ``mllib``."""
     return (fit_mllib if method == "mllib" else fit_absorbed)(train, label, columns, entity)

@@ -1,9 +1,9 @@
 """Positional operators that stay distributed: leads over a global order and top-k per group.
 
 A window without ``partitionBy`` moves every row into one task. ``lead_by_position``
-instead range-partitions rows by the full sort order (Spark samples boundaries, so a hot
-key value is split across tasks), numbers rows inside each range, and repairs the last
-``offset`` rows of every range from the first ``offset`` rows of the following ranges.
+instead cuts the full sort order into ranges at sampled keys, numbers rows inside each range,
+and repairs the last ``offset`` rows of every range from the first ``offset`` rows of the
+following ranges. A row's range follows from its own key, so every use of it agrees.
 The only broadcasts are the per-range counts and those heads: at most
 ``ranges * (offset + 1)`` rows whatever the data size.
 """
@@ -12,14 +12,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.operators.splits import null_last_key
+
 
 def _sort_exprs(cols: Sequence[str]):
     return [F.col(c).asc_nulls_last() for c in cols]
 
 
+def _range_number(df: DataFrame, cols: Sequence[str], ranges: int) -> Column:
+    """Number of the range that a row's key falls in; the cuts come from a sample of 50 keys per range."""
+    key = null_last_key(df, cols)
+    sample = df.select(key.alias("k")).orderBy(F.rand(7)).limit(ranges * 50)
+    keys = [r["k"] for r in sample.distinct().orderBy("k").collect()]
+    cuts = [keys[len(keys) * i // ranges] for i in range(1, ranges)] if len(keys) >= ranges else keys
+    types = [f.dataType for f in sample.schema["k"].dataType.fields]
+
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        cut = F.struct(*(F.lit(v).cast(t) for v, t in zip(cuts[middle], types)))
+        return F.when(key < cut, search(low, middle)).otherwise(search(middle + 1, high))
+
+    return search(0, len(cuts))
+
+
 def lead_by_position(df: DataFrame, order: Sequence[str], value: str, offset: int, out: str,
                      partition_by: Sequence[str] = (), ranges: int | None = None) -> DataFrame:
     """Add ``out``: ``value`` from the row ``offset`` positions later.
@@ -36,7 +56,7 @@ def lead_by_position(df: DataFrame, order: Sequence[str], value: str, offset: in
     has_keys = bool(partition_by)
     pkey = F.struct(*[F.col(c) for c in partition_by]) if has_keys else F.lit(None)
 
-    ranged = df.repartitionByRange(n_ranges, *sort).withColumn("_b", F.spark_partition_id())
+    ranged = df.withColumn("_b", _range_number(df, keys, n_ranges))
     w = Window.partitionBy("_b").orderBy(*sort)
     local = (ranged
              .withColumn("_i", F.row_number().over(w) - 1)

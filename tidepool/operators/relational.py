@@ -37,7 +37,10 @@ def rename_positional(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def select_except(df: DataFrame, *drop: str) -> DataFrame:
-    """Every column but ``drop``, in table order."""
+    """Every column but ``drop``, in table order; a name that the table lacks is an error."""
+    missing = [c for c in drop if c not in df.columns]
+    if missing:
+        raise ValueError(f"no such column to leave out: {', '.join(missing)}")
     return df.select(*[c for c in df.columns if c not in set(drop)])
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.bars import seeded_hash32
@@ -31,7 +31,7 @@ def hash_split(df: DataFrame, seed: int, key: Sequence[str], train_share: float
     return df.withColumn(out, F.when(F.pmod(h, F.lit(HASH_BUCKETS)) < cut, "train").otherwise("test"))
 
 
-def _null_last_key(df: DataFrame, cols: Sequence[str]) -> Column:
+def null_last_key(df: DataFrame, cols: Sequence[str]) -> Column:
     """A struct that orders like ``cols`` ascending with nulls last, and has no null parts."""
     parts = []
     for c in cols:
@@ -72,10 +72,18 @@ def exact_split(df: DataFrame, seed: int, key: Sequence[str], ties: Sequence[str
     hist2 = [(r[0], r[1]) for r in hashed.where(F.shiftright("_h", 16) == b1)
              .groupBy(F.col("_h").alias("v")).count().orderBy("v").collect()]
     h_cut, k2 = _cumulative_pick(hist2, k1)
-    order_key = _null_last_key(hashed, ties)
+    order_key = null_last_key(hashed, ties)
     cut_row = (hashed.where(F.col("_h") == h_cut).select(order_key.alias("_k"))
                .orderBy("_k").limit(k2).agg(F.max("_k").alias("_k")).collect()[0][0])
     fields = hashed.select(order_key.alias("_k")).schema["_k"].dataType
     cut_key = F.struct(*[F.lit(v).cast(f.dataType) for v, f in zip(cut_row, fields.fields)])
+    at_cut = (F.col("_h") == h_cut) & (order_key == cut_key)
+    before = hashed.where(F.col("_h") == h_cut).agg(F.count_if(order_key < cut_key), F.count_if(at_cut)).first()
     is_test = (F.col("_h") < h_cut) | ((F.col("_h") == h_cut) & (order_key <= cut_key))
-    return hashed.withColumn(out, F.when(is_test, "test").otherwise("train")).drop("_h")
+    label = F.when(is_test, "test").otherwise("train")
+    if before[1] == k2 - before[0]:
+        return hashed.withColumn(out, label).drop("_h")
+    # Repeated rows lie across the cut: number them and take as many as are still needed.
+    number = F.row_number().over(Window.partitionBy("_h").orderBy(F.xxhash64(*df.columns)))
+    tied = hashed.where(at_cut).withColumn(out, F.when(number <= k2 - before[0], "test").otherwise("train"))
+    return hashed.where(~at_cut).withColumn(out, label).unionByName(tied).drop("_h")

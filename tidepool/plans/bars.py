@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tidepool.functions import bars as B
 from tidepool.operators.dedup import distinct_with_counts, merge_latest
-from tidepool.operators.joins import join_checked
 from tidepool.operators.ordering import lead_by_position, top_k_per_group
 from tidepool.operators.splits import exact_split
 from tidepool.session import work_dir
@@ -368,7 +367,7 @@ BAR_KEY = ["ISIN", "Date", "Time"]
 
 def with_delivery_time(bars: DataFrame, listing: DataFrame) -> DataFrame:
     """Attach each line's object upload time; the listing is broadcast only when it is small."""
-    return join_checked(bars, listing.select("object_key", "last_modified"), "object_key", "left")
+    return bars.join(listing.select("object_key", "last_modified"), "object_key", "left")
 
 
 def upsert_bars(table: DataFrame | None, bars: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.bars import key_folder_date
-from tidepool.operators.joins import join_checked
 from tidepool.sources.files import NoObjectsSelected, cutoff_for
 from tidepool.sources.snapshots import latest_finished_in_listing
 from tidepool.sources.tables import report_objects, source_objects, trade_bars
@@ -93,7 +92,7 @@ def object_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     listing = source_objects(spark, root).withColumn("folder_date", key_folder_date("object_key"))
     dated = listing.where(F.col("folder_date").isNotNull())
     counts = trade_bars(spark, root).groupBy("object_key").agg(F.count(F.lit(1)).alias("bar_rows"))
-    joined = join_checked(dated, counts, "object_key", "left")
+    joined = dated.join(counts, "object_key", "left")
     bar_rows = F.coalesce(F.col("bar_rows"), F.lit(0)).cast("long")
     status = (F.when(F.col("header").isNull(), "empty").when(bar_rows == 0, "header_only")
               .otherwise("rows"))

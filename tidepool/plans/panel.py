@@ -230,3 +230,11 @@ WITH v AS (SELECT Entity, Code, Year, Deaths_estimates, Deaths_medium, Births_es
 SELECT Entity, Year, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_versions FROM v
 GROUP BY Entity, Year HAVING sum(n) > 1
 """
+
+
+def select_except(spark: SparkSession, root: str) -> DataFrame:
+    """The panel's model columns: all but the entity's name and code, further columns included."""
+    return R.select_except(spark.read.parquet(f"{root}/demography.parquet"), "Entity", "Code")
+
+
+SELECT_EXCEPT_SQL = "SELECT * EXCLUDE (Entity, Code) FROM demography"

@@ -17,7 +17,6 @@ from tidepool.models.metrics import regression_metrics
 from tidepool.models.regression import fit_panel
 from tidepool.operators import aggregates as A
 from tidepool.operators import relational as R
-from tidepool.operators.joins import join_checked
 from tidepool.operators.splits import hash_split
 from tidepool.plans import panel as P
 from tidepool.sources.csv import read_csv
@@ -52,7 +51,7 @@ class PanelRegression:
     method: str
 
 
-def run_panel_regression(panel: DataFrame, method: str = "auto") -> PanelRegression:
+def run_panel_regression(panel: DataFrame, method: str = "absorbed") -> PanelRegression:
     """Fit on labelled train rows, score both splits (test rows of known entities only)."""
     split = split_panel(panel)
     labelled = split.where(F.col(LABEL).isNotNull())
@@ -61,7 +60,7 @@ def run_panel_regression(panel: DataFrame, method: str = "auto") -> PanelRegress
     numeric = [c for c in FEATURE_COLUMNS if c != LABEL]
     fit = fit_panel(train, LABEL, numeric, "Entity", method)
     known = train.select("Entity").distinct()
-    test_known = join_checked(test, known, "Entity", "left_semi")
+    test_known = test.join(known, "Entity", "left_semi")
     return PanelRegression(train.count(), fit.score(train), fit.score(test_known), fit.method)
 
 
@@ -74,6 +73,11 @@ def panel_regression(spark: SparkSession, root: str) -> DataFrame:
     return _output(run_panel_regression(demography(spark, root)).test_scored)
 
 
+def panel_regression_train_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Fitted values of the rows that the panel regression was fitted on."""
+    return _output(run_panel_regression(demography(spark, root)).train_scored)
+
+
 def panel_regression_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Row counts, test MSE and R squared of the panel regression."""
     run = run_panel_regression(demography(spark, root))

@@ -63,12 +63,12 @@ class NetworkRun:
 def _standardizer(train: DataFrame) -> tuple[float, float]:
     """Train mean and population deviation of the day numbers, from exact integer sums."""
     s = train.agg(F.count(F.lit(1)).alias("n"), F.sum("days").alias("sx"),
-                  F.sum(F.col("days") * F.col("days")).alias("sxx")).collect()[0]
+                  F.sum((F.col("days") * F.col("days")).cast("decimal(20,0)")).alias("sxx")).collect()[0]
     n = s.n or 0
     if n == 0:
         return 0.0, 1.0
     mean = Fraction(s.sx, n)
-    var = Fraction(s.sxx, n) - mean * mean
+    var = Fraction(int(s.sxx), n) - mean * mean
     sd = math.sqrt(var) if var > 0 else 1.0
     return float(mean), sd
 
@@ -90,7 +90,7 @@ def run_price_network(spark: SparkSession, report: DataFrame, cfg: NN.NetworkCon
     scaled = prepared.withColumn("x", (F.col("days") - F.lit(mean)) / F.lit(sd)).withColumn("y", F.col("EndPrice"))
     counts = {r.split: r["count"] for r in prepared.groupBy("split").count().collect()}
     n_train, n_test = counts.get("train", 0), counts.get("test", 0)
-    train_rows = NN.with_shards(scaled.where(F.col("split") == "train"), F.col("order_key"), n_train, cfg)
+    train_rows = NN.with_shards(scaled.where(F.col("split") == "train"), F.col("order_key"), cfg)
     test_rows = scaled.where(F.col("split") == "test")
     trained = NN.train(train_rows, test_rows, cfg) if n_train else NN.TrainedNetwork(NN.init_params(cfg), cfg)
     predictions = test_rows.select("ISIN", "Date", "Time", "EndPrice", "Objetive",

@@ -26,5 +26,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = PANEL
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write with a header, nulls as empty cells; refuses an existing path."""
-    df.write.mode("errorifexists").option("header", "true").csv(path)
+    """Write with a header, nulls as empty cells and text with its outer spaces; refuses an existing path."""
+    writer = df.write.mode("errorifexists").option("header", "true")
+    writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
