@@ -20,6 +20,8 @@ from tidepool.session import work_dir
 #: A shorter payload is written again, as a revisit record would not be smaller.
 SMALLEST_SHARED = 100
 RECORDS_PER_FILE = 5_000
+#: Pairs of ids, at 16 bytes each, that are sent to every task.
+BROADCAST_REVISITS = 1_000_000
 EPOCH = "1970-01-01T00:00:00Z"
 
 _END = "\r\n\r\n"
@@ -53,9 +55,9 @@ def write_archive(pages: DataFrame, path: str, smallest: int = SMALLEST_SHARED)
     known = pages.select("page_id", url.alias("url"), payload.alias("payload")).withColumns(
         {"payload_digest": F.sha2(F.col("payload").cast("binary"), 256), "payload_bytes": F.octet_length("payload")}
     )
-    records = known.join(
-        resolve_revisits(known.select("page_id", "payload_digest", "payload_bytes"), smallest), "page_id", "left"
-    )
+    revisits = resolve_revisits(known.select("page_id", "payload_digest", "payload_bytes"), smallest).checkpoint()
+    small = revisits.count() <= BROADCAST_REVISITS  # then no page has to be shuffled
+    records = known.join(F.broadcast(revisits) if small else revisits, "page_id", "left")
     revisit = F.col("refers_to").isNotNull()
     fields = [
         ("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
