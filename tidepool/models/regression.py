@@ -80,7 +80,8 @@ def fit_absorbed(train: DataFrame, label: str, columns: Sequence[str], entity: s
             for j in range(i, p):
                 xx[i, j] = xx[j, i] = s[f"xx_{i}_{j}"] or 0.0
         xy = np.array([s[f"xy_{i}"] or 0.0 for i in range(p)])
-        beta = np.linalg.lstsq(xx, xy, rcond=None)[0]
+        size = np.sqrt(np.where(np.diag(xx) > 0, np.diag(xx), 1.0))  # columns differ by orders of magnitude
+        beta = np.linalg.lstsq(xx / np.outer(size, size), xy / size, rcond=None)[0] / size
 
     def score(df: DataFrame) -> DataFrame:
         scored = filled(df).join(means, entity, "left")
