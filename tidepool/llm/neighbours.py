@@ -33,7 +33,7 @@ class Index:
     list_size: int = 100
     copies: int = 4
     store_ratio: float = 1.15
-    probes: int = 48
+    probes: int = 72
     read_ratio: float = 1.6
     block: int = 4_000
 
