@@ -71,3 +71,12 @@ def test_shared_folder_must_be_set():
     unset = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default: default))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_root(unset)
+
+
+def test_long_header_is_read_whole(tmp_path):
+    from tidepool.sources.files import _first_line
+
+    header = ",".join(f"column{k}" for k in range(20_000))
+    (tmp_path / "a.csv").write_text(f"{header}\n1,2\n")
+    (tmp_path / "b.csv").write_text("")
+    assert _first_line(f"{tmp_path}/a.csv") == header and _first_line(f"{tmp_path}/b.csv") is None

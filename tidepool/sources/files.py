@@ -114,17 +114,25 @@ def _local_path(uri: str) -> str | None:
     return None
 
 
-def _first_line(uri: str, limit: int = 1 << 16) -> str | None:
+def _until_newline(fh, chunk: int = 1 << 16) -> bytes:
+    """Everything up to the first line end, however long the line is."""
+    head = b""
+    while b"\n" not in head and (more := fh.read(chunk)):
+        head += more
+    return head
+
+
+def _first_line(uri: str) -> str | None:
     local = _local_path(uri)
     if local is not None:
         with open(local, "rb") as fh:
-            head = fh.read(limit)
+            head = _until_newline(fh)
     else:
         import pyarrow.fs as pafs
 
         fs, inner = pafs.FileSystem.from_uri(uri)
         with fs.open_input_stream(inner) as fh:
-            head = fh.read(limit)
+            head = _until_newline(fh)
     if not head:
         return None
     line = head.split(b"\n", 1)[0].rstrip(b"\r")
