@@ -73,10 +73,11 @@ def test_shared_folder_must_be_set():
         shared_root(unset)
 
 
-def test_long_header_is_read_whole(tmp_path):
-    from tidepool.sources.files import _first_line
+def test_long_header_is_read_whole(spark, tmp_path):
+    from tidepool.sources.files import header_census
 
     header = ",".join(f"column{k}" for k in range(20_000))
-    (tmp_path / "a.csv").write_text(f"{header}\n1,2\n")
+    (tmp_path / "a+b (1).CSV").write_text(f"{header}\r\n1,2\r\n")
     (tmp_path / "b.csv").write_text("")
-    assert _first_line(f"{tmp_path}/a.csv") == header and _first_line(f"{tmp_path}/b.csv") is None
+    found = header_census(spark, [str(tmp_path)]).collect()
+    assert [(r["path"].rsplit("/", 1)[1], r["header"]) for r in found] == [("a+b (1).CSV", header)]

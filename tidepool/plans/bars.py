@@ -312,23 +312,21 @@ def validation_reason():
             .when(F.col("StartPrice").isNull() | F.col("EndPrice").isNull(), "price"))
 
 
-def validate_bars(bars: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write clean lines and failing lines (with a reason) to two tables; return the failures.
+def validate_bars(bars: DataFrame, path: str) -> DataFrame:
+    """Write clean lines to ``path/outcome=clean`` and failing ones, with a reason, to ``path/outcome=quarantine``.
 
-    One pass over the input: lines are tagged once and split by the tag when written,
-    partitioned by the tag so each table is one directory of its own.
+    One pass over the input. Returns the failing lines.
     """
-    tagged = bars.withColumn("reason", validation_reason())
-    tagged.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(clean_path)
-    tagged.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
-    spark = bars.sparkSession
-    return spark.read.parquet(quarantine_path).select("object_key", "line_no", "reason")
+    outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    tagged = bars.withColumn("reason", validation_reason()).withColumn("outcome", outcome)
+    tagged.write.partitionBy("outcome").parquet(path)
+    written = bars.sparkSession.read.schema(tagged.schema).parquet(path)
+    return written.where("outcome = 'quarantine'").select("object_key", "line_no", "reason")
 
 
 def bars_validate(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine bar lines failing the report's checks; the clean lines go to their own table."""
-    out = work_dir(spark, "bars_validate")
-    return validate_bars(trade_bars(spark, root), f"{out}/clean", f"{out}/quarantine")
+    return validate_bars(trade_bars(spark, root), f"{work_dir(spark, 'bars_validate')}/lines")
 
 
 BARS_VALIDATE_SQL = """

@@ -5,8 +5,8 @@ on or after its cutoff. Only the top-level folder names are listed on the driver
 entry per day); the files inside the chosen folders are listed by Spark's file index.
 
 Spark's CSV reader matches columns by position, so files whose headers differ would be
-silently misaligned in one scan. The census reads the first line of every selected file
-in parallel (a few bytes per file), then every distinct header is read as one scan with
+silently misaligned in one scan. The census finds the first line of every selected file
+without parsing the rest, then every distinct header is read as one scan with
 a schema built from its own names, and the scans are unioned by name. There is one
 branch per header form, not per file.
 """
@@ -15,13 +15,13 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidepool.sources.lines import decoded, file_lines, headers
 from tidepool.sources.tables import BAR_TYPES
 
 _ISO_DAY = re.compile(r"^\d{4}-\d{2}-\d{2}$")
@@ -47,23 +47,44 @@ def cutoff_for(run_date: dt.date | str, days_back: int = 1) -> dt.date:
     return day - dt.timedelta(days=days_back)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs, hpath
 
 
+def root_path(spark: SparkSession, path: str) -> str:
+    """The path part of the qualified folder, without scheme or host.
+
+    The file source reports ``file:///x`` where Hadoop qualifies ``file:/x``; comparing the
+    path parts only keeps object keys right on every file system.
+    """
+    fs, hpath = hadoop_fs(spark, path)
+    return str(fs.makeQualified(hpath).toUri().getPath()).rstrip("/")
+
+
+def object_key(path: Column, root: str) -> Column:
+    """The part of a file's URL below the folder that :func:`root_path` gave."""
+    return F.substr(decoded(F.parse_url(path, F.lit("PATH"))), F.lit(len(root) + 2))
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself."""
+    fs, hpath = hadoop_fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def list_children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     """(name, is_directory) of the entries directly under ``path``; empty when it is absent."""
-    fs, hpath = _hadoop_fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     if not fs.exists(hpath):
         return []
     return [(s.getPath().getName(), s.isDirectory()) for s in fs.listStatus(hpath)]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -93,62 +114,14 @@ def _escape_glob(path: str) -> str:
     return _GLOB_SPECIALS.sub(r"\\\1", path)
 
 
-def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """``path``, ``length``, ``modificationTime`` of the files under ``folders``.
+def header_census(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """``path`` and ``header`` (first line) of every CSV file below ``folders`` that is not empty.
 
-    The binary file source is used for listing only: its ``content`` column is never
-    selected, so no file is read.
+    Spark's text source reads them, so this works on every file system that Spark can open.
     """
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-            .load([_escape_glob(f) for f in folders]).select("path", "length", "modificationTime"))
-
-
-def _local_path(uri: str) -> str | None:
-    if uri.startswith("file:"):
-        rest = uri[len("file:"):]
-        while rest.startswith("//"):
-            rest = rest[1:]
-        return rest
-    if "://" not in uri:
-        return uri
-    return None
-
-
-def _until_newline(fh, chunk: int = 1 << 16) -> bytes:
-    """Everything up to the first line end, however long the line is."""
-    head = b""
-    while b"\n" not in head and (more := fh.read(chunk)):
-        head += more
-    return head
-
-
-def _first_line(uri: str) -> str | None:
-    local = _local_path(uri)
-    if local is not None:
-        with open(local, "rb") as fh:
-            head = _until_newline(fh)
-    else:
-        import pyarrow.fs as pafs
-
-        fs, inner = pafs.FileSystem.from_uri(uri)
-        with fs.open_input_stream(inner) as fh:
-            head = _until_newline(fh)
-    if not head:
-        return None
-    line = head.split(b"\n", 1)[0].rstrip(b"\r")
-    return line.decode("utf-8")
-
-
-def _read_headers(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
-    for batch in batches:
-        yield pd.DataFrame({"path": batch["path"], "header": [_first_line(p) for p in batch["path"]]})
-
-
-def header_census(files: DataFrame) -> DataFrame:
-    """``path`` and ``header`` (first line, null for an empty file) of every file, read in parallel."""
-    paths = files.select("path")
-    slots = files.sparkSession.sparkContext.defaultParallelism
-    return paths.coalesce(slots).mapInPandas(_read_headers, "path string, header string")
+    text = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.[cC][sS][vV]").text([_escape_glob(f) for f in folders]))
+    return headers(file_lines(text)).select(decoded(F.col("path")).alias("path"), "header")
 
 
 def schema_for_header(header: str, types: dict[str, T.DataType] = BAR_TYPES) -> T.StructType:
@@ -193,16 +166,19 @@ def group_paths_by_header(census: DataFrame) -> dict[str, list[str]]:
     This brings one path per selected file to the driver, like Spark's own file index.
     """
     groups: dict[str, list[str]] = {}
-    for row in census.where(F.col("header").isNotNull()).collect():
+    for row in census.where(F.col("header") != "").collect():
         groups.setdefault(row.header, []).append(row.path)
     return groups
 
 
-def read_dated_csv(spark: SparkSession, root: str, run_date, keep: Sequence[str],
-                   days_back: int = 1, csv_only: bool = True) -> DataFrame:
+def read_dated_csv(spark: SparkSession, root: str, run_date, keep: Sequence[str], days_back: int = 1) -> DataFrame:
     """Every data line of the CSV files in folders dated from the run's cutoff on, by name."""
     folders = select_folders(spark, root, run_date, days_back)
-    files = list_files(spark, [f"{root.rstrip('/')}/{name}" for name, _ in folders])
-    if csv_only:
-        files = files.where(F.lower(F.col("path")).endswith(".csv"))
-    return read_csv_by_header(spark, group_paths_by_header(header_census(files)), keep)
+    return read_folders(spark, root, [name for name, _ in folders], keep)
+
+
+def read_folders(spark: SparkSession, root: str, names: Sequence[str], keep: Sequence[str],
+                 with_path: bool = False) -> DataFrame:
+    """Every data line of the CSV files in these folders of ``root``, by name."""
+    census = header_census(spark, [f"{root.rstrip('/')}/{name}" for name in names])
+    return read_csv_by_header(spark, group_paths_by_header(census), keep, with_path=with_path)
