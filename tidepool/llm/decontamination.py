@@ -114,7 +114,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with their columns unchanged; rows with a null id stay."""
     leaks = contaminated(docs, benchmark).select("doc_id").where("doc_id IS NOT NULL").distinct().checkpoint()
     small = leaks.count() <= BROADCAST_IDS
-    return docs.join(F.broadcast(leaks) if small else leaks, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(F.broadcast(leaks) if small else leaks, "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
