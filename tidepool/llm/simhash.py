@@ -187,13 +187,12 @@ def near_duplicates(
 def keep_first(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """One document of each group in ``groups``, the one with the smallest id; a repeated row stays once.
 
-    Rows with a null id cannot be told apart, so they all stay.
+    Rows with a null id cannot be told apart, so they all stay. ``docs`` must have no column ``_row``.
     """
     others = groups.where(F.col(id_col) > F.col("component_id")).select(id_col).distinct()
-    place = F.expr(f"row_number() OVER (PARTITION BY `{id_col}` ORDER BY `{id_col}`)")
-    rows = docs.select(F.col(id_col), F.struct("*").alias("row"))  # no column of docs can clash in there
-    left = rows.join(others, id_col, "left_anti").withColumn("place", place)
-    return left.where((F.col("place") == 1) | F.col(id_col).isNull()).select("row.*")
+    row = F.expr(f"row_number() OVER (PARTITION BY `{id_col}` ORDER BY `{id_col}`)")
+    left = docs.join(others, id_col, "left_anti").withColumn("_row", row)
+    return left.where((F.col("_row") == 1) | F.col(id_col).isNull()).select(*(f"`{c}`" for c in docs.columns))
 
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
