@@ -71,3 +71,18 @@ def test_neighbours_against_all_pairs(spark):
         hits += len(set(best) & {v for v, _ in found})
     assert hits >= 0.95 * 10 * len(got)
     assert neighbours.nearest_neighbours(spark, given.where("vec_id > 8999 and vec_id < 9400"), F.lit(True)).count() == 0
+
+
+def test_neighbours_of_each_length(spark):
+    r = np.random.default_rng(6)
+    vectors = {k: r.normal(size=8).tolist() for k in range(400)}
+    vectors |= {k: r.normal(size=5).tolist() for k in range(400, 420)} | {500: [1.0] * 9, 600: [1.0, 2.0], 601: [1.0, 4.0]}
+    given = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    index = neighbours.Index(sample=60, list_size=20)
+    got: dict[int, list[int]] = {}
+    for x in neighbours.nearest_neighbours(spark, given, F.col("vec_id") % 100 < 2, 3, index).orderBy("query_id", "rank").collect():
+        got.setdefault(x["query_id"], []).append(x["vec_id"])
+    for q in (0, 1, 100, 101, 200, 201, 300, 301, 400, 401, 600, 601):
+        alike = [k for k, v in vectors.items() if k != q and len(v) == len(vectors[q])]
+        assert got.pop(q) == sorted(alike, key=lambda k: np.linalg.norm(np.subtract(vectors[k], vectors[q])))[:3]
+    assert not got

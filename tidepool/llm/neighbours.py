@@ -3,7 +3,8 @@
 A bounded sample is halved again and again into equally large clusters; their centroids form a
 graph that every task searches in memory. Each vector goes to the list of its nearest centroid
 and, near a boundary, to those of others almost as near. A query reads the lists whose centroids
-are not much farther than its nearest one. Distances are exact.
+are not much farther than its nearest one. Distances are exact. Vectors of each length have centroids
+and lists of their own.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -96,13 +98,11 @@ def nearest_neighbours(
     """``query_id, rank, vec_id, score``: the ``k`` nearest found rows for each row that ``queries`` selects.
 
     ``vectors`` has ``vec_id, embedding``. Ties go to the smaller id, and a row is no neighbour of
-    its own. Vectors that cannot be compared take no part, nor do those of another length than the
-    longest. Equal vectors are stored once with their k + 1 smallest ids: no more can be among the
+    its own. Vectors that cannot be compared take no part, and a row's neighbours are vectors as long
+    as its own. Equal vectors are stored once with their k + 1 smallest ids: no more can be among the
     k nearest, so a vector that a third of all rows share costs no more than any other.
     """
     rows = vectors.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).distinct()
-    length = rows.agg(F.max(F.size("embedding"))).first()[0]
-    rows = rows.where(F.size("embedding") == F.lit(length))
     order = Window.partitionBy("embedding").orderBy("vec_id")
     first = rows.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
     points = first.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).withColumn("point", F.col("ids")[0])
@@ -110,31 +110,36 @@ def nearest_neighbours(
     sample = points.orderBy(F.xxhash64("point")).limit(index.sample).select("embedding").toPandas()["embedding"]
     if not len(sample):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    sent = spark.sparkContext.broadcast(fit_centroids(np.array(sample.tolist(), float), index.list_size))
+    by_length = {n: np.array(part.tolist(), float) for n, part in sample.groupby(sample.map(len))}
+    sent = spark.sparkContext.broadcast({n: fit_centroids(part, index.list_size) for n, part in by_length.items()})
 
     def lists(ratio: float, most: int) -> Column:
         @F.arrow_udf("array<int>")
         def choose(given: pa.Array) -> pa.Array:
-            out = []
-            for at in range(0, len(given), 256):
-                part = np.array(given.slice(at, 256).to_pylist(), float)
-                number, far = sent.value.nearest(part, most)
-                out += [n[f <= ratio * f[0] + 1e-12].tolist() for n, f in zip(number, far)]
+            out = [[0]] * len(given)  # a length too rare to be in the sample has one list
+            lengths = pc.list_value_length(given).to_numpy()
+            for length in set(lengths.tolist()) & set(sent.value):
+                rows = np.flatnonzero(lengths == length)
+                for part in np.split(rows, range(256, len(rows), 256)):
+                    number, far = sent.value[length].nearest(np.array(given.take(pa.array(part)).to_pylist(), float), most)
+                    for row, n, f in zip(part, number, far):
+                        out[row] = n[f <= ratio * f[0] + 1e-12].tolist()
             return pa.array(out, pa.list_(pa.int32()))
 
         return choose("embedding")
 
-    stored = points.select("point", "embedding", "ids", F.explode(lists(index.store_ratio, index.copies)).alias("list"))
+    length = F.size("embedding").alias("length")
+    stored = points.select("point", "embedding", "ids", length, F.explode(lists(index.store_ratio, index.copies)).alias("list"))
     stored = stored.checkpoint()
-    blocks = stored.groupBy("list").agg(F.ceil(F.count("*") / index.block).cast("int").alias("blocks"))
-    blocks = F.broadcast(blocks)  # one row per centroid, of which the sample's size allows few
-    stored = stored.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("point"), F.col("blocks")).cast("int"))
+    blocks = stored.groupBy("length", "list").agg(F.ceil(F.count("*") / index.block).cast("int").alias("blocks"))
+    blocks = F.broadcast(blocks)  # one row per centroid, of which the sample's size allows few, or rare length
+    stored = stored.join(blocks, ["length", "list"]).withColumn("block", F.pmod(F.xxhash64("point"), F.col("blocks")).cast("int"))
 
     asked = rows.where(queries).select(F.col("vec_id").alias("query_id"), "embedding")
     asked = asked.join(points.select("embedding", "point"), "embedding").checkpoint()
     probes = asked.select("point", "embedding").distinct()
-    probes = probes.select("point", "embedding", F.explode(lists(index.read_ratio, index.probes)).alias("list"))
-    probes = probes.join(blocks, "list").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    probes = probes.select("point", "embedding", length, F.explode(lists(index.read_ratio, index.probes)).alias("list"))
+    probes = probes.join(blocks, ["length", "list"]).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
     def search(held: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -148,8 +153,8 @@ def nearest_neighbours(
                 out += [(point, int(v), float(d)) for d, v in found]
         return pd.DataFrame(out, columns=["point", "vec_id", "score"])
 
-    probes = probes.select(*(F.col(c).alias(c) for c in ("list", "block", "point", "embedding")))  # apart from stored
-    keys = ["list", "block"]
+    probes = probes.select(*(F.col(c).alias(c) for c in ("length", "list", "block", "point", "embedding")))  # apart from stored
+    keys = ["length", "list", "block"]
     found = stored.groupBy(keys).cogroup(probes.groupBy(keys)).applyInPandas(search, "point long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("point").orderBy("score", "vec_id"))
     best = found.distinct().withColumn("n", rank).where(F.col("n") <= k + 1).drop("n")
