@@ -41,6 +41,16 @@ def test_article_of_marked_pages(spark):
     assert (got[8], got[9], got[10]) == ("", "", "a < b")
 
 
+def test_names_that_only_resemble_dropped_ones():
+    body = "<h1 class='header'>Hills</h1><section id='related-work'><h2 id='social-effects'>Effects</h2><p>Text</p></section>"
+    want = ["Hills", "Effects", "Text"]
+    for around in ("div class='has-sidebar'", "div class='no-sidebar wide'", "div id='sidebar'", "form id='page'"):
+        page = f"<body><nav>Home</nav><{around}><article>{body}<div class='wide ad'>Buy</div></article></{around.split()[0]}></body>"
+        assert [b.text for b in extraction.blocks(page)] == want
+    teaser = "<div class='related'><article>More</article></div>"
+    assert [b.text for b in extraction.blocks(f"<main>{body}{teaser}</main>")] == want
+
+
 def test_template_of_unmarked_pages(spark, monkeypatch):
     box = "<div class='top'>All about hills</div>"
     rows = [(k, "http://site/", f"<body>{box if k % 2 else ''}<div class='text'>Own text {k}</div><div>Made by us</div></body>") for k in range(6)]

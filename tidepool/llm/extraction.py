@@ -28,12 +28,15 @@ DROPPED = frozenset(
     "head title nav menu header footer aside form button select option textarea label dialog noscript template iframe "
     "svg canvas object audio video".split()
 )
-#: Words in a class or id that mark such an element.
+#: Whole class names and ids that mark such an element.
 DROPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navigation navbar menu breadcrumb "
     "breadcrumbs header footer sidebar aside widget cookie cookies consent notice alert popup modal newsletter subscribe "
     "signup login share sharing social comment comments disqus replies related recommended".split()
 )
+#: Those of them that also mark a section inside an article.
+COMMENT_NAMES = frozenset("comment comments disqus replies".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements inside a line of text; all others end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span "
@@ -48,7 +51,8 @@ _MARKUP = re.compile(
     r"|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"\b(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_ARTICLE = re.compile(r"<article\b", re.IGNORECASE)
+_NAMES = re.compile(r"(?<![\w-])(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -61,19 +65,47 @@ class Block:
     named: bool
 
 
+@dataclass(eq=False)
+class _Element:
+    """An open element: its name in the path, whether it is to be dropped, and whether an article is in it."""
+
+    tag: str
+    name: str
+    dropped: bool
+    holds_article: bool = False
+
+
+def _is_dropped(tag: str, names: set[str], in_article: bool) -> bool:
+    """Whether an element's tag, or one of its class names and ids, marks it as no part of an article."""
+    if tag in DROPPED:
+        return True
+    if tag in ("html", "body", "main") or tag in HEADINGS:
+        return False
+    if tag == "article" or (tag == "section" and in_article):
+        return not COMMENT_NAMES.isdisjoint(names)
+    return not DROPPED_NAMES.isdisjoint(names)
+
+
 def blocks(page: str | None) -> list[Block]:
-    """A page's blocks in order, without those in elements that hold no article text."""
+    """A page's blocks in order, without those in elements that hold no article text.
+
+    An element to be dropped may hold the article itself, like a form around the whole page. If such
+    elements have more of the text in articles than is left without them, they are kept.
+    """
     page = page or ""
-    out: list[Block] = []
-    open_tags: list[tuple[str, str, bool, bool]] = []  # tag, its name in the path, dropped, article
+    found: list[tuple[Block, list[_Element]]] = []  # with the elements around it that are to be dropped
+    open_tags: list[_Element] = []
     line: list[str] = []
+    article_tag = "article" if _ARTICLE.search(page) else "main"
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(line)).split())
         line.clear()
-        if text and not any(t[2] for t in open_tags):
-            path = [t[1] for t in open_tags if t[0] not in INLINE]
-            out.append(Block("/".join(path[-6:]), text, any(t[3] for t in open_tags), "." in "".join(path[-1:])))
+        around = [t for t in open_tags if t.dropped]
+        if text:
+            path = [t.name for t in open_tags]
+            in_article = any(t.tag in ("article", "main") for t in open_tags)
+            found.append((Block("/".join(path[-6:]), text, in_article, "." in "".join(path[-1:])), around))
 
     at = 0
     for m in _MARKUP.finditer(page):
@@ -89,19 +121,24 @@ def blocks(page: str | None) -> list[Block]:
         flush()
         if m["end"]:
             for k in range(len(open_tags) - 1, -1, -1):
-                if open_tags[k][0] == tag:
+                if open_tags[k].tag == tag:
                     del open_tags[k:]
                     break
         elif tag not in VOID:
-            if tag == "p" and open_tags and open_tags[-1][0] == "p":
+            if tag == "p" and open_tags and open_tags[-1].tag == "p":
                 open_tags.pop()
-            names = sorted({n for groups in _NAMES.findall(m["attributes"]) for n in re.findall("[a-z]+", "".join(groups).lower())})
-            dropped = tag in DROPPED or (tag not in ("html", "body", "article", "main") and not DROPPED_NAMES.isdisjoint(names))
-            dropped |= tag == "article" and not {"comment", "comments"}.isdisjoint(names)
-            open_tags.append((tag, ".".join([tag, *names]), dropped, tag in ("article", "main")))
+            given = ["".join(groups).lower() for groups in _NAMES.findall(m["attributes"])]
+            dropped = _is_dropped(tag, {n for g in given for n in g.split()}, any(t.tag == article_tag for t in open_tags))
+            if tag in ("article", "main") and not dropped:
+                for t in open_tags:
+                    t.holds_article = True
+            words = sorted({n for g in given for n in re.findall("[a-z]+", g)})
+            open_tags.append(_Element(tag, ".".join([tag, *words]), dropped))
     line.append(page[at:])
     flush()
-    return out
+    left = sum(len(b.text) for b, around in found if b.in_article and not around)
+    held = sum(len(b.text) for b, around in found if b.in_article and around and all(t.holds_article for t in around))
+    return [b for b, around in found if not around or (held > left and all(t.holds_article for t in around))]
 
 
 def _key(*parts: str) -> int:
