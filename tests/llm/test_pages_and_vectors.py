@@ -60,6 +60,15 @@ def test_template_of_unmarked_pages(spark, monkeypatch):
         assert {r["text"] for r in extraction.extract(spark, pages).collect()} == {f"Own text {k}" for k in range(6)}
 
 
+def test_template_with_copies_and_shared_places(spark):
+    foot = "<div><p>Made by us</p><p>All about hills</p></div>"
+    rows = [(k, "http://a/", f"<body><div><p>Own {k}</p><p>Text {k}</p></div>{foot}</body>") for k in range(4)]
+    copies = [(k, "http://b/", "<body><h1>Title</h1><div>Body</div></body>") for k in range(10, 14)]
+    pages = spark.createDataFrame(rows + copies, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in extraction.extract(spark, pages).collect()}
+    assert got == {k: f"Own {k}\nText {k}" for k in range(4)} | {k: "Title\nBody" for k in range(10, 14)}
+
+
 def test_neighbours_against_all_pairs(spark):
     r = np.random.default_rng(4)
     centres = r.normal(size=(20, 16))

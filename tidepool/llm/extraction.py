@@ -1,8 +1,9 @@
 """Extract the article from web pages, with each site's template deduced from its own pages.
 
 A text belongs to a site's template if, page by page, it occurs exactly as often as the place it
-stands in: both then fall into one equivalence class of occurrence vectors. Classes nest, so an
-optional box that only some pages have is found like one that all have. What remains are the slots
+stands in or an element around it: both then fall into one equivalence class of occurrence vectors,
+and the text is nested in the element. So any number of fixed texts can share a place, and an
+optional box that only some pages have is found like one that all have. Equal pages count once. What remains are the slots
 that pages fill with their own text; those in menus, adverts and the like are left out by their
 element.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,6 +25,9 @@ from pyspark.sql import functions as F
 #: Template texts, at 8 bytes each, that are sent to every task; more are joined by site.
 BROADCAST_TEXTS = 2_000_000
 
+#: Pages of a site that must differ for a text to be matched with an element around its place.
+LEAST_PAGES = 3
+
 #: Elements that hold no article text.
 DROPPED = frozenset(
     "head title nav menu header footer aside form button select option textarea label dialog noscript template iframe "
@@ -57,12 +62,16 @@ _NAMES = re.compile(r"(?<![\w-])(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^
 
 @dataclass(frozen=True)
 class Block:
-    """A block of text, the path of elements to it, and whether a template text may stand there."""
+    """A block of text, the path of elements to it, and whether a template text may stand there.
+
+    ``around`` has the full path and the number on the page of each element that the block is in.
+    """
 
     path: str
     text: str
     in_article: bool
     named: bool
+    around: tuple[tuple[str, int], ...] = ()
 
 
 @dataclass(eq=False)
@@ -71,6 +80,7 @@ class _Element:
 
     tag: str
     name: str
+    place: tuple[str, int]
     dropped: bool
     holds_article: bool = False
 
@@ -105,7 +115,7 @@ def blocks(page: str | None) -> list[Block]:
         if text:
             path = [t.name for t in open_tags]
             in_article = any(t.tag in ("article", "main") for t in open_tags)
-            found.append((Block("/".join(path[-6:]), text, in_article, "." in "".join(path[-1:])), around))
+            found.append((Block("/".join(path[-6:]), text, in_article, "." in "".join(path[-1:]), tuple(t.place for t in open_tags)), around))
 
     at = 0
     for m in _MARKUP.finditer(page):
@@ -133,7 +143,9 @@ def blocks(page: str | None) -> list[Block]:
                 for t in open_tags:
                     t.holds_article = True
             words = sorted({n for g in given for n in re.findall("[a-z]+", g)})
-            open_tags.append(_Element(tag, ".".join([tag, *words]), dropped))
+            name = ".".join([tag, *words])
+            path = f"{open_tags[-1].place[0]}/{name}" if open_tags else name
+            open_tags.append(_Element(tag, name, (path, m.start()), dropped))
     line.append(page[at:])
     flush()
     left = sum(len(b.text) for b, around in found if b.in_article and not around)
@@ -145,6 +157,17 @@ def _key(*parts: str) -> int:
     return xxhash.xxh3_64_intdigest("\x00".join(parts)) - (1 << 63)
 
 
+def _tokens(site: str, page: str | None) -> list[dict]:
+    """Each text, place and element of a page with its count; a text also names its place and the elements around it."""
+    found = blocks(page)
+    elements = {e for b in found for e in b.around}
+    keys = {path: _key(site, "element", path, "") for path, _ in elements}
+    counts = Counter(keys[path] for path, _ in elements) + Counter(_key(site, b.path) for b in found)
+    texts = Counter(_key(site, b.path, b.text) for b in found)
+    within = {_key(site, b.path, b.text): [_key(site, b.path), *(keys[path] for path, _ in b.around)] for b in found}
+    return [{"key": k, "count": n, "within": within.get(k)} for k, n in (counts + texts).items()]
+
+
 def article(page: str | None, site: str, template: np.ndarray) -> str:
     """The page's article, or all its own text if it marks none. ``template`` is a sorted array of keys.
 
@@ -174,26 +197,25 @@ def site_of(url: Column) -> Column:
 def template_texts(pages: DataFrame) -> DataFrame:
     """Keys of the texts that belong to each site's template: ``site, key``.
 
-    The occurrence vector of a place or text is summed up as one number per site, by adding a
-    hash of each page and the count there. So a site of any size needs a few numbers per text.
+    The occurrence vector of a text, place or element is summed up as one number per site, by adding
+    a hash of each page and the count there. So a site of any size needs a few numbers per text.
     """
 
-    @F.arrow_udf("array<struct<place: long, key: long>>")
+    @F.arrow_udf("array<struct<key: long, count: int, within: array<long>>>")
     def tokens(sites: pa.Array, texts: pa.Array) -> pa.Array:
-        rows = [
-            [{"place": _key(s, b.path), "key": _key(s, b.path, b.text)} for b in blocks(t)]
-            for s, t in zip(sites.to_pylist(), texts.to_pylist())
-        ]
-        return pa.array(rows, pa.list_(pa.struct([("place", pa.int64()), ("key", pa.int64())])))
-
-    found = pages.select(site_of(F.col("url")).alias("site"), F.xxhash64("page_id", "url").alias("page"), "html")
-    found = found.select("site", "page", F.explode(tokens("site", "html")).alias("t")).select("site", "page", "t.place", "t.key")
-    texts = found.groupBy("site", "place", "key", "page").count()
-    # The same text may fill a place more than once, so both vectors count occurrences.
+        rows = [_tokens(s, t) for s, t in zip(sites.to_pylist(), texts.to_pylist())]
+        return pa.array(rows, pa.list_(pa.struct([("key", pa.int64()), ("count", pa.int32()), ("within", pa.list_(pa.int64()))])))
+
+    found = pages.select(site_of(F.col("url")).alias("site"), F.xxhash64("html").alias("page"), "html")
+    found = found.select("site", "page", F.explode(tokens("site", "html")).alias("t")).select("site", "page", "t.*")
+    found = found.distinct()  # copies of a page are no evidence for a template
     vector = F.sum(F.xxhash64("page", "count").cast("decimal(38,0)")).alias("vector")
-    of_texts = texts.groupBy("site", "place", "key").agg(vector, F.count("*").alias("pages")).where("pages > 1")
-    places = texts.groupBy("site", "place", "page").agg(F.sum("count").alias("count")).groupBy("site", "place").agg(vector)
-    return of_texts.join(places, ["site", "place", "vector"]).select("site", "key")
+    # The elements around a text follow from its key, but for paths cut short.
+    classes = found.groupBy("site", "key").agg(vector, F.count("*").alias("pages"), F.min("within").alias("within")).where("pages > 1")
+    texts = classes.where("within IS NOT NULL").select("site", "key", "vector", "pages", F.posexplode("within").alias("at", "element"))
+    texts = texts.where((F.col("at") == 0) | (F.col("pages") >= LEAST_PAGES))
+    elements = classes.where("within IS NULL").select("site", F.col("key").alias("element"), "vector")
+    return texts.join(elements, ["site", "element", "vector"]).select("site", "key").distinct()
 
 
 def extract(spark: SparkSession, pages: DataFrame) -> DataFrame:
