@@ -61,6 +61,15 @@ def test_leaks_are_found_also_when_reworded(spark):
     assert decontamination.contaminated(rows.where("doc_id < 0"), bench).count() == 0
 
 
+def test_leaks_of_items_that_are_mostly_names_or_numbers(spark):
+    items = {1: "12 15 18 21 24 27 30 33 36 39", 2: "Anna Ben Carl Dora Emil", 3: "THE OLD MARKET UNDER THE QUIET HILL IS BRIGHT", 4: "Old Hill 7"}
+    docs = [(k, f"river stone {t} and grass" if k < 4 else f"river\n{t}\nstone") for k, t in items.items()]
+    docs += [(5, "11 15 18 21 24 27 30 34 36 39"), (6, "Anna Ben Carl Dora Fritz"), (7, "ALL THE GRASS OF THE RIVER IS LIGHT NOW"), (8, "the Old Hill 7 times")]
+    bench = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    got = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["reworded"]) for r in got) == [(k, k, False) for k in items]
+
+
 ODD_TEXTS = [
     None, "", " ", "   ", "a   b", "\n \n\t", "x" * 500, "Tab\there\r\n", "é😀 ﬁ ½ \u0000", "don't 12345 3.14",
     "  two  blanks", "internationalization " * 50, "　wide　",

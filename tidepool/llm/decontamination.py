@@ -3,7 +3,8 @@
 Each text becomes a template: numbers, units and capitalised names turn into typed
 placeholders. Windows of template words are joined by hash with the benchmark's windows. A match
 counts only if the changed words agree with each other over the whole aligned passage: the same
-name or number of the item must always stand for the same one in the document.
+name or number of the item must always stand for the same one in the document. Windows that are
+mostly placeholders would match too much, so they are joined by their own words.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tidepool.llm.once import let, with_once
 
 WINDOW = 8
-#: Shorter items are common phrases, which cannot show a leak.
+#: Shorter items are common phrases, which show a leak only where they fill a line.
 MIN_WORDS = 5
 #: Benchmark windows that are sent to every task (about 0.5 KB each); more are joined by a shuffle.
 BROADCAST_WINDOWS = 200_000
@@ -50,11 +51,27 @@ def template(found: Column) -> Column:
     return F.transform(found, placeholder)
 
 
+def _is_slot(form: Column) -> Column:
+    return form < "a"  # the placeholders sort before all letters that a template keeps
+
+
+def _mostly_slots(form: Column, size: int) -> Column:
+    return F.size(F.filter(form, _is_slot)) * 2 > size
+
+
 def _windows(texts: DataFrame, size: int) -> DataFrame:
-    """``id, at, hash, found``: each window of ``size`` words with its place, template hash and words."""
+    """``id, at, hash, found``: each window of ``size`` words with its place, hash and words.
+
+    The hash is that of the template, or of the words themselves if most of them are placeholders there.
+    """
     found = with_once(texts, found=words(F.col("text"))).where(F.size("found") >= size)
     starts = F.sequence(F.lit(1), F.size("found") - size + 1)
-    hashes = let(template(F.col("found")), lambda t: F.transform(starts, lambda i: F.xxhash64(F.slice(t, i, size))))
+
+    def hashed(form: Column, i: Column) -> Column:
+        part = F.slice(form, i, size)
+        return F.when(_mostly_slots(part, size), F.xxhash64(F.slice("found", i, size))).otherwise(F.xxhash64(part))
+
+    hashes = let(template(F.col("found")), lambda t: F.transform(starts, lambda i: hashed(t, i)))
     return (
         with_once(found.select("id", "found"), hashes=hashes)
         .select("id", "found", F.posexplode("hashes").alias("at", "hash"))
@@ -66,29 +83,46 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) ->
     """Pairs ``doc_id, item_id`` with the number of matching windows and whether the wording was changed.
 
     An item of fewer than ``window`` words is matched as a whole, and one of fewer than
-    ``MIN_WORDS`` is ignored. A window counts if at least half of its words are not
-    placeholders. Null texts match nothing, and repeated rows give one pair.
+    ``MIN_WORDS`` only with a whole line. A window of which more than half are placeholders counts
+    only word for word. Null texts match nothing, and repeated rows give one pair.
     """
     items = benchmark.select(F.col("item_id").alias("id"), "text")
-    lengths = items.select(F.least(F.size(words(F.col("text"))), F.lit(window)).alias("n")).where(F.col("n") >= MIN_WORDS)
+    lengths = items.select(F.least(F.size(words(F.col("text"))), F.lit(window)).alias("n")).where("n > 0")
     sizes = sorted(r["n"] for r in lengths.distinct().collect())
-    pairs = [_matches(docs.select(F.col("doc_id").alias("id"), "text"), items, n, n < window) for n in sizes or [window]]
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    pairs = [_matches(texts, items, n, n < window) for n in sizes if n >= MIN_WORDS] or [_matches(texts, items, window, False)]
+    if sizes and sizes[0] < MIN_WORDS:
+        pairs.append(_line_matches(texts, items))
     matches = pairs[0]
     for more in pairs[1:]:
         matches = matches.unionByName(more)
-    slots = F.array_distinct(F.flatten(F.collect_list("slots")))
-    aligned = matches.groupBy("doc_id", "item_id", "shift").agg(slots.alias("slots"), F.count_distinct("at").alias("windows"))
+    aligned = matches.groupBy("doc_id", "item_id", "shift").agg(
+        F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"),
+        F.array_distinct(F.collect_list("at")).alias("all"), F.array_distinct(F.collect_list(F.when(F.col("exact"), F.col("at")))).alias("exact"),
+    )
     values = F.array_distinct(F.transform("slots", lambda s: F.struct(s["kind"], s["item"])))
     changed = F.exists("slots", lambda s: s["item"] != s["doc"])
     return (
-        aligned.where(F.size("slots") == F.size(values))
+        aligned.withColumn("windows", F.size(F.when(F.size("slots") == F.size(values), F.col("all")).otherwise(F.col("exact"))).cast("long"))
+        .where("windows > 0")
         .groupBy("doc_id", "item_id")
         .agg(F.max("windows").alias("windows"), F.min(changed).alias("reworded"))
     )
 
 
-def _is_slot(form: Column) -> Column:
-    return form.isin(NUMBER, UNIT, NAME)
+def _line_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Lines of documents that are, word for word, an item of fewer than ``MIN_WORDS`` words."""
+
+    def short(found: Column) -> Column:
+        return (F.size(found) > 0) & (F.size(found) < MIN_WORDS)
+
+    item = items.select(F.col("id").alias("item_id"), words(F.col("text")).alias("line")).where(short(F.col("line"))).distinct().checkpoint()
+    lines = F.filter(F.transform(F.split("text", r"\R"), words), short)
+    found = docs.select(F.col("id").alias("doc_id"), F.explode(F.array_distinct(lines)).alias("line"))
+    slots = F.array().cast("array<struct<kind:string,item:string,doc:string>>")
+    return found.join(F.broadcast(item) if item.count() <= BROADCAST_WINDOWS else item, "line").select(
+        "doc_id", "item_id", F.lit(0).alias("shift"), F.lit(0).alias("at"), F.lit(True).alias("exact"), slots.alias("slots")
+    )
 
 
 def _matches(docs: DataFrame, items: DataFrame, size: int, whole: bool) -> DataFrame:
@@ -99,14 +133,14 @@ def _matches(docs: DataFrame, items: DataFrame, size: int, whole: bool) -> DataF
         F.col("id").alias("item_id"), F.col("at").alias("item_at"), "hash",
         F.col("found").alias("item_found"), template(F.col("found")).alias("form"),
     )
-    item = item.where(F.size(F.filter("form", _is_slot)) * 2 <= size).checkpoint()
+    item = item.withColumn("exact", _mostly_slots(F.col("form"), size)).checkpoint()
     side = F.broadcast(item) if item.count() <= BROADCAST_WINDOWS else item
     slots = F.filter(
         F.arrays_zip(F.col("form").alias("kind"), F.col("item_found").alias("item"), F.col("found").alias("doc")),
-        lambda s: _is_slot(s["kind"]),
+        lambda s: _is_slot(s["kind"]) & ~F.col("exact"),
     )
     return _windows(docs, size).join(side, "hash").select(
-        F.col("id").alias("doc_id"), "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "at", slots.alias("slots")
+        F.col("id").alias("doc_id"), "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "at", "exact", slots.alias("slots")
     )
 
 
