@@ -29,6 +29,16 @@ def test_archive_round_trip(spark, tmp_path):
     assert warc.archived_pages(spark, empty).count() == 0
 
 
+def test_archive_of_repeated_ids(spark, tmp_path):
+    a, b, c = "a" * 200, "b" * 300, "c" * 400
+    pages = [(1, a), (1, a), (1, c), (2, a), (2, b), (3, c)]
+    rows = spark.createDataFrame([(k, "u", html) for k, html in pages], "page_id long, url string, html string")
+    warc.write_archive(rows, f"{tmp_path}/archive")
+    got = [(r["page_id"], r["payload_digest"], r["refers_to"]) for r in warc.archived_pages(spark, f"{tmp_path}/archive").collect()]
+    original = {(2, a): 1, (3, c): 1}
+    assert sorted(got, key=str) == sorted(((k, hashlib.sha256(h.encode()).hexdigest(), original.get((k, h))) for k, h in pages), key=str)
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var a="</p>";</script></head><body>
 <nav><ul><li><a href="/">Home</a></li></ul></nav><div class="ad">Buy</div><article><h1>Title {0}</h1><p><b>One &amp; two.<br><p>Second
  {0} <i>line</i>.</p><form>Mail</form><section id="comments"><p>Nice</p></section></article><footer>&copy;</footer></body>"""

@@ -20,7 +20,7 @@ from tidepool.session import work_dir
 #: A shorter payload is written again, as a revisit record would not be smaller.
 SMALLEST_SHARED = 100
 RECORDS_PER_FILE = 5_000
-#: Pairs of ids, at 16 bytes each, that are sent to every task.
+#: Pairs of ids with a hash, at 24 bytes each, that are sent to every task.
 BROADCAST_REVISITS = 1_000_000
 EPOCH = "1970-01-01T00:00:00Z"
 
@@ -30,14 +30,14 @@ _FIELD = re.compile(rb"([^:\r\n]+):[ \t]*([^\r\n]*)\r\n")
 
 
 def _record_id(page_id: Column) -> Column:
-    """A record's URN, made from the page id so that a repeated run writes the same archive."""
-    h = F.md5(F.concat(F.lit("page:"), page_id.cast("string")))
+    """A record's URN, made from the page id and payload so that a repeated run writes the same archive."""
+    h = F.md5(F.concat(F.lit("page:"), page_id.cast("string"), F.lit(":"), F.col("payload_digest")))
     parts = [F.substring(h, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *parts), F.lit(">"))
 
 
 def resolve_revisits(headers: DataFrame, smallest: int = SMALLEST_SHARED) -> DataFrame:
-    """Find each record's original: ``page_id, refers_to``, null for a record that is a response.
+    """Find the originals of revisits: ``page_id, payload_digest, refers_to``. All other records are responses.
 
     ``headers`` has ``page_id, payload_digest, payload_bytes``. Of the records with one digest the
     one with the smallest id is the response. Digests that occur once drop out before the join.
@@ -45,7 +45,7 @@ def resolve_revisits(headers: DataFrame, smallest: int = SMALLEST_SHARED) -> Dat
     shared = headers.where((F.col("payload_bytes") >= smallest) & F.col("page_id").isNotNull())
     first = shared.groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
     first = first.where("refers_to < last").drop("last")
-    return shared.join(first, "payload_digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
+    return shared.join(first, "payload_digest").where("page_id > refers_to").select("page_id", "payload_digest", "refers_to").distinct()
 
 
 def write_archive(pages: DataFrame, path: str, smallest: int = SMALLEST_SHARED) -> None:
@@ -55,9 +55,11 @@ def write_archive(pages: DataFrame, path: str, smallest: int = SMALLEST_SHARED)
     known = pages.select("page_id", url.alias("url"), payload.alias("payload")).withColumns(
         {"payload_digest": F.sha2(F.col("payload").cast("binary"), 256), "payload_bytes": F.octet_length("payload")}
     )
-    revisits = resolve_revisits(known.select("page_id", "payload_digest", "payload_bytes"), smallest).checkpoint()
+    revisits = resolve_revisits(known.select("page_id", "payload_digest", "payload_bytes"), smallest)
+    revisits = revisits.select("page_id", F.xxhash64("payload_digest").alias("payload_hash"), "refers_to").checkpoint()
     small = revisits.count() <= BROADCAST_REVISITS  # then no page has to be shuffled
-    records = known.join(F.broadcast(revisits) if small else revisits, "page_id", "left")
+    known = known.withColumn("payload_hash", F.xxhash64("payload_digest"))
+    records = known.join(F.broadcast(revisits) if small else revisits, ["page_id", "payload_hash"], "left")
     revisit = F.col("refers_to").isNotNull()
     fields = [
         ("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
@@ -125,7 +127,7 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     originals = records.where("refers_to_record IS NULL AND payload_bytes > 0").select(
         F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"),
         F.col("payload_bytes").alias("original_bytes"), F.col("digest").alias("original_digest"),
-    )
+    ).dropDuplicates(["refers_to_record"])  # a repeated page has repeated records
     revisits = records.where("refers_to_record IS NOT NULL").join(originals, "refers_to_record").select(
         "page_id", F.col("original_bytes").alias("payload_bytes"), F.col("original_digest").alias("payload_digest"),
         "record_type", "refers_to",
