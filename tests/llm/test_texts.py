@@ -121,3 +121,15 @@ def test_conversations_keep_turn_order(spark):
     rows = [(1, 1, "assistant", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, None, None, None)]
     got = chat.conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).first()
     assert [tuple(t) for t in got["turns"]] == [("user", ""), ("user", "a"), ("assistant", "b")]
+
+
+def test_pairs_with_null_roles_and_texts(spark):
+    # The turns are made up.
+    row = (1, [(None, "Hi"), ("assistant", None), ("user", "Go on")], [(None, "Hi"), None, ("assistant", "No")])
+    turns = "array<struct<role:string,text:string>>"
+    got = chat.preference_pairs(spark.createDataFrame([row], f"pair_id long, chosen {turns}, rejected {turns}")).first()
+    assert (got["n_shared"], got["prompt"]) == (1, "<|user|>\nHi<|end|>\n")
+    assert got["chosen"] == "<|assistant|>\n<|end|>\n<|user|>\nGo on<|end|>\n"
+    assert got["rejected"] == "<|assistant|>\nNo<|end|>\n"
+    assert [got["chosen"][s["start"]:s["end"]] for s in got["chosen_mask"]] == ["<|end|>\n"]
+    assert [got["rejected"][s["start"]:s["end"]] for s in got["rejected_mask"]] == ["No<|end|>\n"]

@@ -29,6 +29,15 @@ def conversations(turns: DataFrame) -> DataFrame:
     return whole.select("conv_id", F.transform("turns", lambda t: F.struct(t["role"], t["text"])).alias("turns"))
 
 
+def _filled(turns: Column) -> Column:
+    """Turns with a role and a text each; a null in place of a turn is none."""
+
+    def fill(t: Column) -> Column:
+        return F.struct(F.coalesce(t["role"], F.lit("user")).alias("role"), F.coalesce(t["text"], F.lit("")).alias("text"))
+
+    return F.transform(F.filter(turns, lambda t: t.isNotNull()), fill)
+
+
 def _rendered(turn: Column) -> Column:
     return F.concat(F.lit(OPEN), turn["role"], F.lit(CLOSE), turn["text"], F.lit(END))
 
@@ -55,11 +64,11 @@ def preference_pairs(pairs: DataFrame) -> DataFrame:
     """Format ``pairs(pair_id, chosen, rejected)``, both arrays of ``role, text``.
 
     Returns ``pair_id, n_shared, prompt, chosen, chosen_mask, rejected, rejected_mask``. A null
-    conversation has no turns. If one conversation is the beginning of the other, its completion
+    conversation has no turns, a null role reads ``user`` and a null text is empty. If one conversation is the beginning of the other, its completion
     is empty, as are both completions of equal conversations.
     """
     none = F.array().cast("array<struct<role:string,text:string>>")
-    given = pairs.select("pair_id", F.coalesce("chosen", none).alias("a"), F.coalesce("rejected", none).alias("b"))
+    given = pairs.select("pair_id", _filled(F.coalesce("chosen", none)).alias("a"), _filled(F.coalesce("rejected", none)).alias("b"))
     alike = F.zip_with("a", "b", lambda x, y: x.isNotNull() & y.isNotNull() & x.eqNullSafe(y))
     parted = F.array_position(alike, F.lit(False)).cast("int")
     cut = with_once(given, n_shared=F.when(parted > 0, parted - 1).otherwise(F.size("a")))
