@@ -16,8 +16,8 @@ from tidepool.sources.tables import PANEL_SCHEMA
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = PANEL_SCHEMA,
              infer: bool = False) -> DataFrame:
-    """A UTF-8, comma-separated file (or folder of files) with a header line."""
-    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE")
+    """A UTF-8, comma-separated file (or folder of files) with a header line; a quote inside a quoted cell is doubled."""
+    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE").option("escape", '"')
     if infer or schema is None:
         reader = reader.option("inferSchema", "true")
     else:
@@ -27,5 +27,5 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = PANEL
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write with a header, nulls as empty cells and text with its outer spaces; refuses an existing path."""
-    writer = df.write.mode("errorifexists").option("header", "true")
+    writer = df.write.mode("errorifexists").option("header", "true").option("escape", '"')
     writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)

@@ -5,14 +5,15 @@ on or after its cutoff. Only the top-level folder names are listed on the driver
 entry per day); the files inside the chosen folders are listed by Spark's file index.
 
 Spark's CSV reader matches columns by position, so files whose headers differ would be
-silently misaligned in one scan. The census finds the first line of every selected file
-without parsing the rest, then every distinct header is read as one scan with
+silently misaligned in one scan. The census reads only the first line of every selected
+file, then every distinct header is read as one scan with
 a schema built from its own names, and the scans are unioned by name. There is one
 branch per header form, not per file.
 """
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import re
 from collections.abc import Sequence
@@ -21,7 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.sources.lines import decoded, file_lines, headers
+from tidepool.sources.lines import decoded
+from tidepool.sources.ranges import file_list, first_line
 from tidepool.sources.tables import BAR_TYPES
 
 _ISO_DAY = re.compile(r"^\d{4}-\d{2}-\d{2}$")
@@ -117,16 +119,20 @@ def _escape_glob(path: str) -> str:
 def header_census(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """``path`` and ``header`` (first line) of every CSV file below ``folders`` that is not empty.
 
-    Spark's text source reads them, so this works on every file system that Spark can open.
+    Only the first few kilobytes of a file are read.
     """
-    text = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.[cC][sS][vV]").text([_escape_glob(f) for f in folders]))
-    return headers(file_lines(text)).select(decoded(F.col("path")).alias("path"), "header")
+    files = file_list(spark, [_escape_glob(f) for f in folders], "*.[cC][sS][vV]", recursive=True)
+    return files.where("length > 0").select("path", first_line(F.col("path")).alias("header"))
+
+
+def header_names(header: str) -> list[str]:
+    """The column names in a header line; names may be quoted and then hold commas or doubled quotes."""
+    return next(csv.reader([header]), [])
 
 
 def schema_for_header(header: str, types: dict[str, T.DataType] = BAR_TYPES) -> T.StructType:
     """A schema in the header's own column order; unknown columns are read as text."""
-    return T.StructType([T.StructField(n, types.get(n, T.StringType()), True) for n in header.split(",")])
+    return T.StructType([T.StructField(n, types.get(n, T.StringType()), True) for n in header_names(header)])
 
 
 def read_csv_by_header(spark: SparkSession, groups: dict[str, list[str]], keep: Sequence[str],
@@ -136,7 +142,7 @@ def read_csv_by_header(spark: SparkSession, groups: dict[str, list[str]], keep:
     A kept column missing from a header is null for that header's rows. A kept column that
     no header has is an error, since it would be null everywhere.
     """
-    present = {c for h in groups for c in h.split(",")}
+    present = {c for h in groups for c in header_names(h)}
     missing = [c for c in keep if c not in present]
     if missing:
         raise ValueError(f"no selected file has the column(s) {', '.join(missing)}")
