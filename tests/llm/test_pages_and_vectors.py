@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import io
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tidepool.llm import extraction, neighbours, warc
@@ -29,6 +31,18 @@ def test_archive_round_trip(spark, tmp_path):
     assert warc.archived_pages(spark, empty).count() == 0
 
 
+def test_archive_is_read_in_small_steps(spark, tmp_path):
+    pages = {k: "é" * (k % 300) for k in range(2 * warc.BATCH_RECORDS + 9)}
+    rows = spark.createDataFrame([(k, "u", html if k < 300 else f"{k} {html}") for k, html in pages.items()], "page_id long, url string, html string")
+    warc.write_archive(rows.coalesce(1), f"{tmp_path}/archive")
+    file = next(tmp_path.glob("archive/part-*"))
+    got = {r["page_id"]: r["payload"].decode() for r in warc.read_archive(spark, f"{tmp_path}/archive").collect()}
+    assert got == {r["page_id"]: r["html"] for r in rows.collect()}
+    cut = io.BytesIO(file.read_bytes()[:-5])
+    with pytest.raises(ValueError, match="ends within record"):
+        list(warc.parse_records(cut))
+
+
 def test_archive_of_repeated_ids(spark, tmp_path):
     a, b, c = "a" * 200, "b" * 300, "c" * 400
     pages = [(1, a), (1, a), (1, c), (2, a), (2, b), (3, c)]
@@ -102,6 +116,16 @@ def test_neighbours_against_all_pairs(spark):
     assert neighbours.nearest_neighbours(spark, given.where("vec_id > 8999 and vec_id < 9400"), F.lit(True)).count() == 0
 
 
+def test_lone_query_between_clusters(spark):
+    r = np.random.default_rng(9)
+    vectors = np.concatenate([r.normal(size=(600, 8)), 100 + r.normal(size=(400, 8)), np.full((1, 8), 50.0)])
+    given = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(spark, given, F.col("vec_id").isin(0, 1000), index=neighbours.Index(list_size=100)).collect()
+    assert sorted((x["query_id"], x["rank"]) for x in found) == [(q, k) for q in (0, 1000) for k in range(1, 11)]
+    few = neighbours.nearest_neighbours(spark, given.where("vec_id > 996"), F.col("vec_id") == 1000, index=neighbours.Index(list_size=1))
+    assert {x["vec_id"] for x in few.collect()} == {997, 998, 999}
+
+
 def test_neighbours_of_each_length(spark):
     r = np.random.default_rng(6)
     vectors = {k: r.normal(size=8).tolist() for k in range(400)}

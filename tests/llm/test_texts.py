@@ -102,6 +102,23 @@ def test_token_counts_across_blocks(spark, tmp_path, block):
     assert [(os.path.basename(r["path"]), r["document"], r["first_token"], r["n_tokens"]) for r in got] == want
 
 
+def test_token_counts_against_a_plain_scan(spark, tmp_path):
+    r = random.Random(8)
+    files = {f"part {k}": [r.choice([2, 2, 3, 512, 600, 0]) for _ in range(r.randint(0, 90))] for k in range(12)}
+    for k, (name, ids) in enumerate(files.items()):
+        (tmp_path / name).write_bytes(np.array(ids, "<u2").tobytes() + b"\2" * (k % 2))  # half of them end within a token
+    want = set()
+    for name, ids in files.items():
+        first, document = 0, 0
+        for at, token in enumerate([*ids, None]):
+            if token == 2 or (token is None and first < at):
+                want.add((name, document, first, at - first))
+                first, document = at + 1, document + 1
+    got = token_counts(spark, str(tmp_path), 2, block_tokens=16).collect()
+    assert len(got) == len(want)
+    assert {(os.path.basename(x["path"]), x["document"], x["first_token"], x["n_tokens"]) for x in got} == want
+
+
 def test_preference_pairs_share_their_prompt(spark):
     # All turns are made up for the test.
     ask, good, bad = ("user", "Hi?"), ("assistant", "Hello é"), ("assistant", "No")

@@ -3,7 +3,7 @@
 A bounded sample is halved again and again into equally large clusters; their centroids form a
 graph that every task searches in memory. Each vector goes to the list of its nearest centroid
 and, near a boundary, to those of others almost as near. A query reads the lists whose centroids
-are not much farther than its nearest one. Distances are exact. Vectors of each length have centroids
+are not much farther than its nearest one, and more if those hold too few vectors. Distances are exact. Vectors of each length have centroids
 and lists of their own.
 """
 
@@ -28,7 +28,8 @@ class Index:
     ``sample`` vectors at most are used to place the centroids, ``list_size`` is how many sampled
     vectors share one, and ``block`` is how many vectors of a list are searched in one task.
     A vector is stored in up to ``copies`` lists whose centroid is at most ``store_ratio`` times as
-    far as the nearest; a query reads up to ``probes`` lists within ``read_ratio``.
+    far as the nearest; a query reads up to ``probes`` lists within ``read_ratio``. Where they hold fewer vectors
+    than it asks for, it reads farther ones, in the end all.
     """
 
     sample: int = 20_000
@@ -113,7 +114,7 @@ def nearest_neighbours(
     by_length = {n: np.array(part.tolist(), float) for n, part in sample.groupby(sample.map(len))}
     sent = spark.sparkContext.broadcast({n: fit_centroids(part, index.list_size) for n, part in by_length.items()})
 
-    def lists(ratio: float, most: int) -> Column:
+    def lists(ratio: float, most: int, held: dict[int, np.ndarray] | None = None, least: int = 0) -> Column:
         @F.arrow_udf("array<int>")
         def choose(given: pa.Array) -> pa.Array:
             out = [[0]] * len(given)  # a length too rare to be in the sample has one list
@@ -123,14 +124,22 @@ def nearest_neighbours(
                 for part in np.split(rows, range(256, len(rows), 256)):
                     number, far = sent.value[length].nearest(np.array(given.take(pa.array(part)).to_pylist(), float), most)
                     for row, n, f in zip(part, number, far):
-                        out[row] = n[f <= ratio * f[0] + 1e-12].tolist()
+                        near = f <= ratio * f[0] + 1e-12
+                        if held:
+                            near |= np.cumsum(held[length][n]) - held[length][n] < least
+                        enough = not held or held[length][n[near]].sum() >= least
+                        out[row] = n[near].tolist() if enough else list(range(len(held[length])))
             return pa.array(out, pa.list_(pa.int32()))
 
         return choose("embedding")
 
     length = F.size("embedding").alias("length")
-    stored = points.select("point", "embedding", "ids", length, F.explode(lists(index.store_ratio, index.copies)).alias("list"))
+    stored = points.select("point", "embedding", "ids", length, F.posexplode(lists(index.store_ratio, index.copies)).alias("copy", "list"))
     stored = stored.checkpoint()
+    held = {n: np.zeros(len(c.points), np.int64) for n, c in sent.value.items()}
+    for r in stored.where("copy = 0").groupBy("length", "list").count().toLocalIterator():  # one row per centroid or rare length
+        if r["length"] in held:
+            held[r["length"]][r["list"]] = r["count"]
     blocks = stored.groupBy("length", "list").agg(F.ceil(F.count("*") / index.block).cast("int").alias("blocks"))
     blocks = F.broadcast(blocks)  # one row per centroid, of which the sample's size allows few, or rare length
     stored = stored.join(blocks, ["length", "list"]).withColumn("block", F.pmod(F.xxhash64("point"), F.col("blocks")).cast("int"))
@@ -138,7 +147,7 @@ def nearest_neighbours(
     asked = rows.where(queries).select(F.col("vec_id").alias("query_id"), "embedding")
     asked = asked.join(points.select("embedding", "point"), "embedding").checkpoint()
     probes = asked.select("point", "embedding").distinct()
-    probes = probes.select("point", "embedding", length, F.explode(lists(index.read_ratio, index.probes)).alias("list"))
+    probes = probes.select("point", "embedding", length, F.explode(lists(index.read_ratio, index.probes, held, k + 1)).alias("list"))
     probes = probes.join(blocks, ["length", "list"]).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
     def search(held: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.llm.once import with_once
+from tidepool.sources.ranges import file_list, file_ranges, read_range
 
 BLOCK_TOKENS = 1 << 20
 
@@ -23,34 +23,36 @@ def token_counts(
     """``path, document, first_token, n_tokens`` for every document in the files below ``path``.
 
     Documents are numbered from 0 within a file, and separators are not counted. Two separators in
-    a row enclose a document of no tokens. Tokens after the last separator are a document too. A
-    file must be smaller than 2 GB, the limit of Spark's binary reader; an empty file has no
-    documents.
+    a row enclose a document of no tokens. Tokens after the last separator are a document too. Bytes at the
+    end of a file that are less than a token are left out; a file without a whole token has no documents.
     """
     width = np.dtype(dtype).itemsize
+    size = block_tokens * width
 
     @F.arrow_udf("array<int>")
-    def separators(blocks: pa.Array) -> pa.Array:
-        found = (np.flatnonzero(np.frombuffer(b.as_buffer(), dtype) == separator) for b in blocks)
-        return pa.array([f.astype(np.int32) for f in found], pa.list_(pa.int32()))
+    def separators(paths: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
+        out = []
+        for path, start, length in zip(paths.to_pylist(), starts.to_pylist(), lengths.to_pylist()):
+            block = np.frombuffer(read_range(path, start, min(size, length - start)), dtype)
+            out.append(np.flatnonzero(block == separator).astype(np.int32))
+        return pa.array(out, pa.list_(pa.int32()))
 
-    files = spark.read.format("binaryFile").load(path).where(F.col("length") >= width)
-    size = block_tokens * width
-    begin = F.explode(F.sequence(F.lit(0), F.col("length").cast("int") - 1, F.lit(size)))
-    blocks = files.select("path", (F.col("length") / width).cast("long").alias("tokens"), "content", begin.alias("begin"))
-    # The part leaves the row of the whole file before it goes to Python, or each would carry the file along.
-    parts = with_once(blocks, part=F.substring("content", F.col("begin") + 1, F.lit(size))).drop("content")
-    scanned = parts.select("path", "tokens", (F.col("begin") / width).cast("long").alias("begin"), separators("part").alias("at"))
-    before = Window.partitionBy("path").orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)
-    last = F.col("begin") + F.element_at("at", -1)
-    stitched = scanned.select(
-        "path", "tokens", "begin", "at",
-        F.coalesce(F.max(F.when(F.size("at") > 0, last)).over(before), F.lit(-1)).alias("carried"),
-        F.coalesce(F.sum(F.size("at")).over(before), F.lit(0)).alias("passed"),
-        F.lead("begin").over(Window.partitionBy("path").orderBy("begin")).isNull().alias("closes"),
+    files = file_list(spark, path).select("path", (F.col("length") - F.col("length") % width).alias("length"))
+    blocks = file_ranges(files, size).withColumn("at", separators("path", "start", "length"))
+    scanned = blocks.select("path", (F.col("length") / width).cast("long").alias("tokens"), (F.col("start") / width).cast("long").alias("begin"), "at")
+    scanned = scanned.checkpoint()
+    # Only a block's last separator and their number are put in order, so a long file does not meet in one task.
+    last = F.when(F.size("at") > 0, F.col("begin") + F.element_at("at", -1))
+    sums = scanned.select("path", "begin", last.alias("last"), F.size("at").alias("n"))
+    order = Window.partitionBy("path").orderBy("begin")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select(
+        "path", "begin", F.coalesce(F.max("last").over(before), F.lit(-1)).alias("carried"),
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("passed"), F.lead("begin").over(order).isNull().alias("closes"),
     )
+    stitched = scanned.join(sums, ["path", "begin"])
     ends = F.when(
-        F.col("closes") & (F.coalesce(F.when(F.size("at") > 0, last), F.col("carried")) < F.col("tokens") - 1),
+        F.col("closes") & (F.coalesce(last, F.col("carried")) < F.col("tokens") - 1),
         F.concat("at", F.array((F.col("tokens") - F.col("begin")).cast("int"))),
     ).otherwise(F.col("at"))
     pairs = F.arrays_zip(F.concat(F.array(F.lit(None).cast("int")), "ends").alias("a"), F.col("ends").alias("b"))

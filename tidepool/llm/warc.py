@@ -8,25 +8,28 @@ text writer, whose line end is the two empty lines that close a record.
 
 from __future__ import annotations
 
-import re
+import io
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.session import work_dir
+from tidepool.sources.ranges import file_list, open_file
 
 #: A shorter payload is written again, as a revisit record would not be smaller.
 SMALLEST_SHARED = 100
 RECORDS_PER_FILE = 5_000
 #: Pairs of ids with a hash, at 24 bytes each, that are sent to every task.
 BROADCAST_REVISITS = 1_000_000
+#: Bytes that a task reads from an archive at a time, and the most payload bytes and records it collects before it hands them on.
+READ_BYTES, BATCH_BYTES, BATCH_RECORDS = 1 << 20, 8 << 20, 1_000
 EPOCH = "1970-01-01T00:00:00Z"
 
 _END = "\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_FIELD = re.compile(rb"([^:\r\n]+):[ \t]*([^\r\n]*)\r\n")
 
 
 def _record_id(page_id: Column) -> Column:
@@ -83,47 +86,56 @@ def write_archive(pages: DataFrame, path: str, smallest: int = SMALLEST_SHARED)
     )
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:
-    """Headers and payload of each record; lengths come from the headers, so a payload may hold anything."""
-    view, at = memoryview(archive), 0
-    while at < len(archive):
-        end = archive.index(b"\r\n\r\n", at)
-        fields = {k.decode().lower(): v.decode() for k, v in _FIELD.findall(archive, at, end + 2)}
-        start, size = end + 4, int(fields["content-length"])
-        yield fields, view[start:start + size]
-        at = start + size + 4
+def parse_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers and payload of each record, one record at a time; lengths come from the headers, so a payload may hold anything."""
+    while file.readline():  # the version
+        fields = {}
+        while line := file.readline().rstrip(b"\r\n"):
+            name, _, value = line.partition(b":")
+            fields[name.decode().lower()] = value.decode().strip()
+        size = int(fields["content-length"])
+        payload = file.read(size)
+        if len(payload) < size or len(file.read(4)) < 4:
+            raise ValueError(f"the archive ends within record {fields.get('warc-record-id')}")
+        yield fields, payload
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """All records below ``path``: ``page_id, record_type, record_id, refers_to_record, payload_digest, url, payload``."""
+    """All records below ``path``: ``page_id, record_type, record_id, refers_to_record, payload_digest, url, payload``.
+
+    An archive may have any size: a task reads it from start to end and holds a few records at a time.
+    """
+    names = ["page_id", "record_type", "record_id", "refers_to_record", "payload_digest", "url", "payload"]
+    types = [pa.int64(), *[pa.string()] * 5, pa.binary()]
+
+    def batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for archive in (a for b in batches for a in b.column(0).to_pylist()):
+            rows, held = [], 0
+            with open_file(archive) as file:
+                for h, payload in parse_records(io.BufferedReader(file, READ_BYTES)):
+                    page_id, digest = h.get("x-page-id"), h["warc-payload-digest"].removeprefix("sha256:")
+                    rows.append((int(page_id) if page_id else None, h["warc-type"], h.get("warc-record-id"), h.get("warc-refers-to"), digest, h["warc-target-uri"], payload))
+                    held += len(payload)
+                    if held > BATCH_BYTES or len(rows) == BATCH_RECORDS:
+                        yield batch(rows)
+                        rows, held = [], 0
+            if rows:
+                yield batch(rows)
+
     schema = (
         "page_id long, record_type string, record_id string, refers_to_record string, "
         "payload_digest string, url string, payload binary"
     )
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["page_id", "record_type", "record_id", "refers_to_record", "payload_digest", "url", "payload"]
-        types = [pa.int64(), *[pa.string()] * 5, pa.binary()]
-        for batch in batches:
-            for archive in batch.column(0):
-                rows = [
-                    (
-                        int(h["x-page-id"]) if h.get("x-page-id") else None, h["warc-type"], h.get("warc-record-id"),
-                        h.get("warc-refers-to"), h["warc-payload-digest"].removeprefix("sha256:"), h["warc-target-uri"], bytes(p),
-                    )
-                    for h, p in parse_records(archive.as_py())
-                ]
-                columns = list(zip(*rows)) or [()] * len(names)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    return files.select("content").mapInArrow(read, schema)
+    return file_list(spark, path, "part-*").select("path").mapInArrow(read, schema)
 
 
 def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     """Every archived page with its full payload's size and digest, those of a revisit taken from its original."""
     records = read_archive(spark, path).withColumn("payload_bytes", F.octet_length("payload").cast("long"))
-    records = records.withColumn("digest", F.sha2("payload", 256)).drop("payload")
+    records = records.withColumn("digest", F.sha2("payload", 256)).drop("payload").checkpoint()  # archives are read once
     originals = records.where("refers_to_record IS NULL AND payload_bytes > 0").select(
         F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"),
         F.col("payload_bytes").alias("original_bytes"), F.col("digest").alias("original_digest"),
