@@ -50,3 +50,27 @@ def test_training_learns_a_line_on_held_out_rows(spark):
     y_var = float(np.var(np.array([r.y for r in test.collect()])))
     assert held_out[-1] < held_out[0]
     assert held_out[-1] < 0.1 * y_var
+
+
+def test_one_shard_equals_plain_adam(spark):
+    rng = np.random.default_rng(7)
+    rows = [(str(k), float(x), float(np.sin(x))) for k, x in enumerate(rng.normal(size=533))]  # made-up data
+    data = spark.createDataFrame(rows, "order_key string, x double, y double").withColumn("shard", F.lit(0))
+    cfg = NN.NetworkConfig(epochs=3, shards=1)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")  # not a multiple of the mini-batch
+    try:
+        trained = NN.train(data.repartition(5), None, cfg)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    theta = NN.init_params(cfg)
+    m = v = np.zeros_like(theta)
+    t = 0
+    for epoch in range(1, 4):
+        ordered = data.orderBy(*NN.epoch_order(epoch, cfg)).select("x", "y").toPandas().to_numpy()
+        for at in range(0, len(ordered), cfg.batch_size):
+            _, g = NN.loss_and_grad(theta, *ordered[at:at + cfg.batch_size].T, cfg.hidden)
+            t += 1
+            m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
+            theta = theta - 0.001 * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.999 ** t)) + 1e-7 / np.sqrt(1 - 0.999 ** t))
+    assert np.allclose(trained.theta, theta, rtol=1e-9, atol=1e-12)

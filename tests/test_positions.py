@@ -25,6 +25,15 @@ def test_lead_keeps_other_columns(spark, sf001, reuse):
         spark.conf.set("spark.sql.exchange.reuse", before)
 
 
+@pytest.mark.parametrize("ranges", [1, 2, 8, 1000])
+def test_lead_is_the_same_for_any_number_of_ranges(spark, ranges):
+    values = [(None if k % 50 == 0 else f"é {k * 37 % 400:03d}", None if k % 9 == 0 else k / 7, k) for k in range(900)]
+    rows = spark.createDataFrame(values, "a string, b double, id long").repartition(5)
+    led = lead_by_position(rows, ["a", "b", "id"], "id", 7, "later", ranges=ranges).collect()
+    ordered = [k for a, b, k in sorted(values, key=lambda r: (r[0] is None, r[0] or "", r[1] is None, r[1] or 0.0, r[2]))]
+    assert {r["id"]: r["later"] for r in led} == dict(zip(ordered, ordered[7:] + [None] * 7))
+
+
 @pytest.mark.parametrize(("rows", "test"), [(10, 2), (11, 3), (1, 1)])
 def test_exact_split_of_equal_rows(spark, rows, test):
     same = spark.range(rows).select(F.lit("a").alias("k"), F.col("id"))

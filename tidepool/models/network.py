@@ -1,12 +1,12 @@
 """A small regression network (one input, one hidden ReLU layer, one linear output) trained
 on Spark.
 
-Training runs one Spark job per epoch. Rows are dealt by key hash to a fixed number of
-shards, whatever their count; every shard runs mini-batch Adam
-over its rows in NumPy inside ``applyInPandas``, starting from the same weights and
-optimizer state, and the driver averages the returned weights and moments by shard size
-(model averaging). With one shard this is plain mini-batch Adam. Only the 193 weights and
-their moments travel between the driver and the tasks.
+Training runs one Spark job per epoch. Rows are dealt by key hash to shards, one partition each.
+Spark sorts a shard into the epoch's random order, spilling what does not fit, and passes it on in
+Arrow batches, so a task holds one batch at a time however many rows its shard has. Each shard
+runs mini-batch Adam in NumPy from the same weights and optimizer state, and the driver averages
+what they return by shard size (model averaging). With one shard this is plain mini-batch Adam.
+Only the 193 weights and their moments travel between the driver and the tasks.
 
 Predictions are built-in column expressions with the weights as literals. The held-out loss of
 all epochs is one Arrow-batched pass.
@@ -15,6 +15,7 @@ all epochs is one Arrow-batched pass.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -78,42 +79,51 @@ def loss_and_grad(theta: np.ndarray, x: np.ndarray, y: np.ndarray, hidden: int):
     return float(np.mean(err * err)), np.concatenate([g_w1, g_b1, g_w2, [g_b2]])
 
 
-def adam_epoch(theta, m, v, t, x, y, cfg: NetworkConfig, rng: np.random.Generator):
-    """One pass of mini-batch Adam over (x, y) in a seeded random order."""
-    order = rng.permutation(len(y))
-    loss_sum = 0.0
-    for start in range(0, len(y), cfg.batch_size):
-        idx = order[start:start + cfg.batch_size]
-        loss, g = loss_and_grad(theta, x[idx], y[idx], cfg.hidden)
-        loss_sum += loss * len(idx)
+def minibatches(frames: Iterable[pd.DataFrame], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``x`` and ``y`` in runs of ``size`` rows across the borders of the frames; the last run may be shorter."""
+    rest = np.empty((2, 0))
+    for frame in frames:
+        rest = np.concatenate([rest, frame[["x", "y"]].to_numpy(dtype=float).T], axis=1)
+        whole = rest.shape[1] // size * size
+        yield from (tuple(rest[:, at:at + size]) for at in range(0, whole, size))
+        rest = rest[:, whole:]
+    if rest.shape[1]:
+        yield rest[0], rest[1]
+
+
+def adam_epoch(theta, m, v, t, batches: Iterable[tuple[np.ndarray, np.ndarray]], cfg: NetworkConfig):
+    """One pass of Adam over mini-batches of (x, y): the new state, the number of rows and their summed loss."""
+    n, loss_sum = 0, 0.0
+    for x, y in batches:
+        loss, g = loss_and_grad(theta, x, y, cfg.hidden)
+        n += len(y)
+        loss_sum += loss * len(y)
         t += 1
         m = cfg.beta1 * m + (1 - cfg.beta1) * g
         v = cfg.beta2 * v + (1 - cfg.beta2) * g * g
         step = cfg.learning_rate * math.sqrt(1 - cfg.beta2 ** t) / (1 - cfg.beta1 ** t)
         theta = theta - step * m / (np.sqrt(v) + cfg.epsilon)
-    return theta, m, v, t, loss_sum
+    return theta, m, v, t, n, loss_sum
 
 
-_SHARD_SCHEMA = ("shard int, n long, loss_sum double, steps long, "
-                 "theta array<double>, m array<double>, v array<double>")
+_SHARD_SCHEMA = "n long, loss_sum double, steps long, theta array<double>, m array<double>, v array<double>"
 
 
-def _epoch_fn(theta, m, v, t, epoch: int, cfg: NetworkConfig):
-    theta, m, v = np.asarray(theta), np.asarray(m), np.asarray(v)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        shard = int(pdf["shard"].iloc[0])
-        pdf = pdf.sort_values(["order_key"], kind="stable")
-        x = pdf["x"].to_numpy(dtype=float)
-        y = pdf["y"].to_numpy(dtype=float)
-        rng = np.random.default_rng([cfg.seed, epoch, shard])
-        th, mm, vv, tt, loss_sum = adam_epoch(theta.copy(), m.copy(), v.copy(), t, x, y, cfg, rng)
-        return pd.DataFrame({"shard": [shard], "n": [len(y)], "loss_sum": [loss_sum], "steps": [tt],
-                             "theta": [th.tolist()], "m": [mm.tolist()], "v": [vv.tolist()]})
+def _epoch_fn(theta, m, v, t, cfg: NetworkConfig):
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        th, mm, vv, steps, n, loss_sum = adam_epoch(theta, m, v, t, minibatches(frames, cfg.batch_size), cfg)
+        if n:
+            yield pd.DataFrame({"n": [n], "loss_sum": [loss_sum], "steps": [steps],
+                                "theta": [th.tolist()], "m": [mm.tolist()], "v": [vv.tolist()]})
 
     return run
 
 
+def epoch_order(epoch: int, cfg: NetworkConfig) -> list[Column]:
+    """A random order of rows that depends only on their keys, the seed and the epoch; ties are equal rows."""
+    return [F.xxhash64("order_key", F.lit(epoch), F.lit(cfg.seed)), F.col("order_key"), F.col("x"), F.col("y")]
+
+
 def predict_column(theta: np.ndarray, x: Column | str, hidden: int) -> Column:
     """The forward pass as one built-in expression; null input gives null output."""
     xc = F.col(x) if isinstance(x, str) else x
@@ -157,26 +167,23 @@ def train(train_rows: DataFrame, test_rows: DataFrame | None, cfg: NetworkConfig
     """Train on ``train_rows`` (columns ``x``, ``y``, ``order_key``, ``shard``).
 
     After every epoch the held-out loss on ``test_rows`` is measured; it never steers
-    training. ``order_key`` fixes the row order inside a shard before the seeded shuffle,
-    so training does not depend on partitioning.
+    training. The order of rows follows from ``order_key``, so training does not depend on partitioning.
     """
     theta = init_params(cfg)
     m = np.zeros_like(theta)
     v = np.zeros_like(theta)
     t = 0
     history = []
-    # Shuffle the training rows into their shards once; every epoch then groups the
+    # Shuffle the training rows into their shards once; every epoch then sorts the
     # persisted partitions without another exchange. Lost blocks are recomputed from the
     # inputs, which callers pass in already cut from their lineage.
-    shards = (train_rows.select("shard", "order_key", "x", "y").repartition("shard")
+    shards = (train_rows.select("shard", "order_key", "x", "y").repartitionById(cfg.shards, "shard")
               .persist(StorageLevel.MEMORY_AND_DISK))
     losses, thetas = [], []
     try:
         for epoch in range(1, cfg.epochs + 1):
-            results = (shards.groupBy("shard")
-                       .applyInPandas(_epoch_fn(theta.tolist(), m.tolist(), v.tolist(), t, epoch, cfg),
-                                      _SHARD_SCHEMA)
-                       .collect())
+            ordered = shards.sortWithinPartitions(*epoch_order(epoch, cfg)).select("x", "y")
+            results = ordered.mapInPandas(_epoch_fn(theta, m, v, t, cfg), _SHARD_SCHEMA).collect()
             if not results:
                 break
             total = sum(r.n for r in results)

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidepool.operators.splits import null_last_key
 
@@ -23,21 +24,24 @@ def _sort_exprs(cols: Sequence[str]):
 
 
 def _range_number(df: DataFrame, cols: Sequence[str], ranges: int) -> Column:
-    """Number of the range that a row's key falls in; the cuts come from a sample of 50 keys per range."""
+    """Number of the range that a row's key falls in; the cuts come from a sample of 50 keys per range.
+
+    The sorted cuts are one constant array, in which each row finds its place by halving: a thousand
+    ranges take three steps more than a hundred.
+    """
     key = null_last_key(df, cols)
     sample = df.select(key.alias("k")).orderBy(F.rand(7)).limit(ranges * 50)
-    keys = [r["k"] for r in sample.distinct().orderBy("k").collect()]
+    keys = [r["cut"] for r in sample.distinct().orderBy("k").select(F.to_json("k").alias("cut")).collect()]
     cuts = [keys[len(keys) * i // ranges] for i in range(1, ranges)] if len(keys) >= ranges else keys
-    types = [f.dataType for f in sample.schema["k"].dataType.fields]
+    kind = T.ArrayType(sample.schema["k"].dataType)
+    sorted_cuts = F.from_json(F.lit(f"[{','.join(cuts)}]"), kind)
+    steps = [1 << k for k in reversed(range(len(cuts).bit_length()))]
 
-    def search(low: int, high: int) -> Column:
-        if low == high:
-            return F.lit(low)
-        middle = (low + high) // 2
-        cut = F.struct(*(F.lit(v).cast(t) for v, t in zip(cuts[middle], types)))
-        return F.when(key < cut, search(low, middle)).otherwise(search(middle + 1, high))
+    def further(passed: Column, step: Column) -> Column:
+        fits = passed + step <= len(cuts)
+        return F.when(fits & (F.get(sorted_cuts, passed + step - 1) <= key), passed + step).otherwise(passed)
 
-    return search(0, len(cuts))
+    return F.aggregate(F.lit(steps).cast("array<int>"), F.lit(0), further)
 
 
 def lead_by_position(df: DataFrame, order: Sequence[str], value: str, offset: int, out: str,
