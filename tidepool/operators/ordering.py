@@ -33,15 +33,18 @@ def _range_number(df: DataFrame, cols: Sequence[str], ranges: int) -> Column:
     sample = df.select(key.alias("k")).orderBy(F.rand(7)).limit(ranges * 50)
     keys = [r["cut"] for r in sample.distinct().orderBy("k").select(F.to_json("k").alias("cut")).collect()]
     cuts = [keys[len(keys) * i // ranges] for i in range(1, ranges)] if len(keys) >= ranges else keys
-    kind = T.ArrayType(sample.schema["k"].dataType)
-    sorted_cuts = F.from_json(F.lit(f"[{','.join(cuts)}]"), kind)
+    kind = T.StructType([T.StructField(f.name, f.dataType) for f in sample.schema["k"].dataType])
+    sorted_cuts = F.from_json(F.lit(f"[{','.join(cuts)}]"), T.ArrayType(kind))
     steps = [1 << k for k in reversed(range(len(cuts).bit_length()))]
 
-    def further(passed: Column, step: Column) -> Column:
-        fits = passed + step <= len(cuts)
-        return F.when(fits & (F.get(sorted_cuts, passed + step - 1) <= key), passed + step).otherwise(passed)
+    def place(own: Column) -> Column:
+        def further(passed: Column, step: Column) -> Column:
+            fits = passed + step <= len(cuts)
+            return F.when(fits & (F.get(sorted_cuts, passed + step - 1) <= own), passed + step).otherwise(passed)
 
-    return F.aggregate(F.lit(steps).cast("array<int>"), F.lit(0), further)
+        return F.aggregate(F.lit(steps).cast("array<int>"), F.lit(0), further)
+
+    return F.transform(F.array(key.cast(kind)), place)[0]  # so the key is put together once
 
 
 def lead_by_position(df: DataFrame, order: Sequence[str], value: str, offset: int, out: str,
