@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["trade_bars", "source_objects", "demography", "report_objects"]
+TABLES = ["trade_bars", "source_objects", "demography", "report_objects", "report_rows"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

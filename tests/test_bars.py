@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidepool.plans import bars as J
+from tidepool.plans import history as H
 from oracle import check_against_sql, duck
 
 CASES = [
@@ -25,6 +26,10 @@ CASES = [
     (J.bars_upsert, J.BARS_UPSERT_SQL),
     (J.instrument_master, J.INSTRUMENT_MASTER_SQL),
     (J.split_exact, J.SPLIT_EXACT_SQL),
+    (J.morning_returns, J.MORNING_RETURNS_SQL),
+    (J.missing_minutes, J.MISSING_MINUTES_SQL),
+    (H.report_history, H.REPORT_HISTORY_SQL),
+    (H.snapshot_diff, H.SNAPSHOT_DIFF_SQL),
 ]
 
 

@@ -7,15 +7,19 @@ over tables registered under their own names; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidepool.functions import bars as B
 from tidepool.operators.dedup import distinct_with_counts, merge_latest
 from tidepool.operators.ordering import lead_by_position, top_k_per_group
 from tidepool.operators.splits import exact_split
 from tidepool.session import work_dir
-from tidepool.sources.tables import BAR_DATA_COLUMNS, REPORT_COLUMNS, source_objects, trade_bars
+from tidepool.sources.day_table import merge, read_days
+from tidepool.sources.tables import BAR_DATA_COLUMNS, BAR_SCHEMA, REPORT_COLUMNS, source_objects, trade_bars
 
 # ---------------------------------------------------------------- report
 
@@ -275,6 +279,74 @@ def approx_distinct_isin_per_date(spark: SparkSession, root: str, rsd: float = 0
     return (rows.where(F.col("Date").isNotNull()).groupBy("Date")
             .agg(F.approx_count_distinct("ISIN", rsd).alias("approx_isins")))
 
+# ---------------------------------------------------------------- minutes of the morning
+
+
+def minute_of_day() -> Column:
+    """Minutes since midnight of an ``HH:mm`` time."""
+    return F.substring("Time", 1, 2).cast("int") * 60 + F.substring("Time", 4, 2).cast("int")
+
+
+def morning_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Log return of EndPrice over each minute of the morning, null where the minute before has no bar.
+
+    Rows are matched by their distance in time, not by their position, so no return spans a gap. The one
+    shuffle, by instrument and day, serves the choice of a price per minute and the look back.
+    """
+    valid = trade_bars(spark, root).where(valid_bar() & B.in_morning() & (F.col("EndPrice") > 0) & ~F.isnan("EndPrice"))
+    per_minute = valid.select("ISIN", "Date", "Time", "EndPrice").repartition("ISIN", "Date")
+    per_minute = per_minute.groupBy("ISIN", "Date", "Time").agg(F.min("EndPrice").alias("EndPrice"))
+    minute_before = Window.partitionBy("ISIN", "Date").orderBy(minute_of_day()).rangeBetween(-1, -1)
+    before = F.first("EndPrice").over(minute_before)
+    return per_minute.select("ISIN", F.to_date("Date").alias("Date"), "Time", "EndPrice", F.ln(F.col("EndPrice") / before).alias("log_return"))
+
+
+MORNING_RETURNS_SQL = f"""
+WITH m AS (
+  SELECT ISIN, CAST(Date AS DATE) AS Date, Time, min(EndPrice) AS EndPrice FROM trade_bars
+  WHERE {_VALID_BAR_SQL} AND Time >= '08:00' AND Time <= '12:00' AND EndPrice > 0 GROUP BY ISIN, Date, Time)
+SELECT a.ISIN, a.Date, a.Time, a.EndPrice, ln(a.EndPrice / b.EndPrice) AS log_return
+FROM m a LEFT JOIN m b ON a.ISIN = b.ISIN AND a.Date = b.Date
+  AND CAST(a.Time || ':00' AS TIME) = CAST(b.Time || ':00' AS TIME) + INTERVAL 1 MINUTE
+"""
+
+MORNING_FROM, MORNING_MINUTES, WORD = 8 * 60, 241, 60
+
+
+def missing_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes of the morning without a bar, per instrument and day that has any valid bar.
+
+    Each group is a bitmap of the 241 minutes in five numbers, which tasks fill before the shuffle. Written out
+    as text, its runs of zeros are the gaps.
+    """
+    minute = minute_of_day() - MORNING_FROM
+    valid = trade_bars(spark, root).where(valid_bar()).select("ISIN", "Date", minute.alias("m"))
+    words = range(-(-MORNING_MINUTES // WORD))
+    bit = F.expr(f"shiftleft(1L, m % {WORD})")
+    held = [F.bit_or(F.when(F.col("m").between(k * WORD, min((k + 1) * WORD, MORNING_MINUTES) - 1), bit).otherwise(0)).alias(f"w{k}") for k in words]
+    bits = F.substring(F.concat(*(F.reverse(F.lpad(F.bin(f"w{k}"), WORD, "0")) for k in words)), 1, MORNING_MINUTES)
+    days = valid.groupBy("ISIN", "Date").agg(*held).select("ISIN", F.to_date("Date").alias("Date"), bits.alias("bits"))
+    first = F.instr("bits", "0") - 1 + MORNING_FROM
+    return days.select(
+        "ISIN", "Date", F.regexp_count("bits", F.lit("0")).cast("long").alias("n_missing"),
+        F.regexp_count("bits", F.lit("0+")).cast("long").alias("n_gaps"),
+        F.when(F.instr("bits", "0") > 0, F.format_string("%02d:%02d", F.floor(first / 60), first % 60)).alias("first_missing"),
+        F.length(F.regexp_extract("bits", "0+", 0)).cast("long").alias("first_gap_minutes"),
+    )
+
+
+MISSING_MINUTES_SQL = f"""
+WITH v AS (SELECT DISTINCT ISIN, CAST(Date AS DATE) AS Date, Time FROM trade_bars WHERE {_VALID_BAR_SQL}),
+d AS (SELECT DISTINCT ISIN, Date FROM v),
+w AS (SELECT ISIN, Date, m, strftime(TIMESTAMP '2000-01-01 08:00:00' + to_minutes(m), '%H:%M') AS Time
+      FROM d, (SELECT CAST(unnest(range(241)) AS INTEGER) AS m)),
+x AS (SELECT w.*, m - row_number() OVER (PARTITION BY ISIN, Date ORDER BY m) AS gap FROM w ANTI JOIN v USING (ISIN, Date, Time)),
+g AS (SELECT ISIN, Date, gap, count(*) AS n, min(Time) AS t FROM x GROUP BY ISIN, Date, gap),
+s AS (SELECT ISIN, Date, CAST(sum(n) AS BIGINT) AS n_missing, count(*) AS n_gaps, min(t) AS first_missing, arg_min(n, t) AS first_gap FROM g GROUP BY ISIN, Date)
+SELECT d.ISIN, d.Date, coalesce(n_missing, 0) AS n_missing, coalesce(n_gaps, 0) AS n_gaps, first_missing, coalesce(first_gap, 0) AS first_gap_minutes
+FROM d LEFT JOIN s USING (ISIN, Date)
+"""
+
 # ---------------------------------------------------------------- delivery quality
 
 
@@ -368,23 +440,35 @@ def with_delivery_time(bars: DataFrame, listing: DataFrame) -> DataFrame:
     return bars.join(listing.select("object_key", "last_modified"), "object_key", "left")
 
 
-def upsert_bars(table: DataFrame | None, bars: DataFrame) -> DataFrame:
-    """Merge bar lines into a table keyed by (ISIN, Date, Time); the latest delivery wins.
+def upsert_bars(table: str, bars: DataFrame) -> None:
+    """Merge bar lines into the table at ``table``, keyed by (ISIN, Date, Time); the latest delivery wins.
 
-    Lines with a null key part are rejected. ``bars`` carries ``last_modified``.
+    Lines with a null key part are rejected. ``bars`` carries ``last_modified``. The winner does not depend on which
+    lines come together or first, so a delivery that is merged again changes nothing.
     """
     valid = bars.where(F.col("ISIN").isNotNull() & F.col("Date").isNotNull() & F.col("Time").isNotNull())
-    cols = BAR_DATA_COLUMNS + ["object_key", "line_no", "last_modified"]
-    return merge_latest(table, valid.select(*cols), BAR_KEY, DELIVERY_ORDER)
+    rows = valid.select(*BAR_DATA_COLUMNS, "object_key", "line_no", "last_modified")
+    merge(table, rows, lambda old, new: merge_latest(old, new, BAR_KEY, DELIVERY_ORDER))
 
 
-def bars_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Keyed bar table after merging every delivered object; written and read back."""
+#: End of the first delivery that the keyed table is built from; what was uploaded later is merged into it.
+FIRST_LOAD_UNTIL = dt.datetime(2023, 1, 1)
+
+
+def bars_upsert(spark: SparkSession, root: str, loaded_until: dt.datetime = FIRST_LOAD_UNTIL) -> DataFrame:
+    """Keyed bar table after a first load and a merge of everything uploaded since; written and read back."""
     bars = with_delivery_time(trade_bars(spark, root), source_objects(spark, root))
-    merged = upsert_bars(None, bars)
-    path = f"{work_dir(spark, 'bars_upsert')}/bars_by_minute"
-    merged.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).select(*BAR_DATA_COLUMNS, "object_key", "line_no")
+    table = f"{work_dir(spark, 'bars_upsert')}/bars_by_minute"
+    later = F.coalesce(F.col("last_modified") >= F.lit(loaded_until), F.lit(False))
+    upsert_bars(table, bars.where(~later))
+    upsert_bars(table, bars.where(later))
+    return read_keyed_bars(spark, table)
+
+
+def read_keyed_bars(spark: SparkSession, table: str) -> DataFrame:
+    """One row per key, with the object and line it came from."""
+    schema = T.StructType([*BAR_SCHEMA, T.StructField("object_key", T.StringType()), T.StructField("line_no", T.LongType())])
+    return read_days(spark, table, schema)
 
 
 BARS_UPSERT_SQL = """

@@ -77,3 +77,8 @@ def demography(spark: SparkSession, root: str) -> DataFrame:
 def report_objects(spark: SparkSession, root: str) -> DataFrame:
     """Listing of the report bucket: ``object_key``, ``size_bytes``, ``last_modified``."""
     return read_table(spark, root, "report_objects")
+
+
+def report_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows held in the files of the report bucket: ``row_id``, ``object_key`` and the report's texts and prices."""
+    return read_table(spark, root, "report_rows")
