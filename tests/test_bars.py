@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidepool.plans import bars as J
+from tidepool.plans import forecasts as C
 from tidepool.plans import history as H
 from oracle import check_against_sql, duck
 
@@ -33,6 +35,26 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("table_set", ["sf001", "odd"])
+def test_close_forecast(spark, request, table_set):
+    root = request.getfixturevalue(table_set)
+    check_against_sql(C.close_forecast(spark, root), root, C.CLOSE_FORECAST_SQL, rel=1e-6)
+
+
+def test_forecast_uses_only_earlier_outcomes(spark):
+    # Made-up prices of one instrument; what happens from the first forecast day on must not change the model.
+    days = [dt.date(2022, 12, 1) + dt.timedelta(k) for k in range(50)]
+    prices = [100 + (k * 37 % 11) + k / 9 for k in range(50)]
+    runs = []
+    for factor in (1.0, 3.0):
+        rows = [("A", d, p * (factor if k > 40 else 1.0)) for k, (d, p) in enumerate(zip(days, prices))]
+        found = C.forecast_closes(spark.createDataFrame(rows, "ISIN string, Date date, close double")).orderBy("Date").collect()
+        runs.append([r["predicted"] for r in found if r["Date"] <= days[40]])
+    assert runs[0] == runs[1] and len(runs[0]) == 10 and None not in runs[0]
+    few = spark.createDataFrame([("A", d, 1.0) for d in days[31:]], "ISIN string, Date date, close double")
+    assert {r["predicted"] for r in C.forecast_closes(few).collect()} == {None}
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("table_set", ["sf001", "odd"])
 def test_matches_sql(spark, request, table_set, job, sql):

@@ -24,6 +24,8 @@ CASES = [
     (P.panel_natural_increase, P.PANEL_NATURAL_INCREASE_SQL),
     (P.panel_entity_peak_deaths, P.PANEL_ENTITY_PEAK_DEATHS_SQL),
     (P.panel_duplicates, P.PANEL_DUPLICATES_SQL),
+    (P.panel_gap_fill, P.PANEL_GAP_FILL_SQL),
+    (P.panel_natural_decline, P.PANEL_NATURAL_DECLINE_SQL),
 ]
 
 
@@ -76,3 +78,15 @@ def test_text_means_never_fail(spark):
     df = spark.createDataFrame([("a", "1.5"), ("b", "x")], "s string, t string")
     row = all_column_means(df).collect()[0]
     assert row.avg_s is None and row.avg_t == 1.5
+
+
+def test_gaps_are_filled_between_known_years(spark, tmp_path):
+    # A made-up entity: no row for 2001 and 2002, births never known at the ends.
+    rows = [("A", 2000, 10.0, None, None, None), ("A", 2003, None, 40.0, None, 4.0), ("A", 2003, None, 40.0, None, 4.0),
+            ("A", 2004, None, None, None, None), ("A", 2005, 20.0, 99.0, 8.0, None), ("A", 2006, None, None, None, None), ("B", 1999, None, None, None, None)]
+    schema = "Entity string, Year long, Deaths_estimates double, Deaths_medium double, Births_estimates double, Births_medium double"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/demography.parquet")
+    got = [tuple(r) for r in P.panel_gap_fill(spark, str(tmp_path)).orderBy("Entity", "Year").collect()]
+    assert got == [("A", 2000, 10.0, None, False, False), ("A", 2001, 20.0, None, True, False), ("A", 2002, 30.0, None, True, False),
+                   ("A", 2003, 40.0, 4.0, False, False), ("A", 2004, 30.0, 6.0, True, True), ("A", 2005, 20.0, 8.0, False, False),
+                   ("A", 2006, None, None, False, False), ("B", 1999, None, None, False, False)]

@@ -34,12 +34,11 @@ class PanelFit:
 
 
 def fit_mllib(train: DataFrame, label: str, columns: Sequence[str], entity: str = "Entity") -> PanelFit:
-    feats = fit_features(train, columns, entity, index_invalid="error")
+    feats = fit_features(train, columns, entity)
     prepared = feats.transform(train)
-    n_labels = len(feats.model.stages[-1].labels)
     parts = ["scaled_features"] if feats.used else []
     stages = []
-    if n_labels > 1:
+    if feats.categories > 1:
         # One column per entity but the last; a single entity is covered by the intercept.
         stages.append(OneHotEncoder(inputCol="Entity_Index", outputCol="entity_ohe", dropLast=True))
         parts.append("entity_ohe")

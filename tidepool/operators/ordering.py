@@ -47,6 +47,20 @@ def _range_number(df: DataFrame, cols: Sequence[str], ranges: int) -> Column:
     return F.transform(F.array(key.cast(kind)), place)[0]  # so the key is put together once
 
 
+def numbered(df: DataFrame, order: Sequence[str], out: str, ranges: int | None = None) -> DataFrame:
+    """Add ``out``: the position of each row, from 0, in ascending ``order`` with nulls last.
+
+    Rows are numbered within ranges of their keys, so no task sees them all.
+    """
+    n_ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.withColumn("_b", _range_number(df, order, n_ranges))
+    counts = ranged.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    starts = counts.select("_b", (F.sum("_n").over(Window.orderBy("_b")) - F.col("_n")).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_b").orderBy(*_sort_exprs(order))) - 1
+    placed = ranged.withColumn("_i", place).join(F.broadcast(starts), "_b")  # one row per range
+    return placed.select(*[F.col(c) for c in df.columns], (F.col("_start") + F.col("_i")).alias(out))
+
+
 def lead_by_position(df: DataFrame, order: Sequence[str], value: str, offset: int, out: str,
                      partition_by: Sequence[str] = (), ranges: int | None = None) -> DataFrame:
     """Add ``out``: ``value`` from the row ``offset`` positions later.

@@ -6,7 +6,7 @@ constants state the same results in plain SQL over a table named ``demography``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators import aggregates as A
@@ -238,3 +238,66 @@ def select_except(spark: SparkSession, root: str) -> DataFrame:
 
 
 SELECT_EXCEPT_SQL = "SELECT * EXCLUDE (Entity, Code) FROM demography"
+
+
+def _between_known(value: str) -> Column:
+    """A value where it is known, else the point on the line between the nearest known years; null outside them."""
+    years = Window.partitionBy("Entity").orderBy("Year")
+    known = F.when(F.col(value).isNotNull(), F.struct(F.col("Year"), F.col(value).alias("v")))
+    before = F.last(known, ignorenulls=True).over(years.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.first(known, ignorenulls=True).over(years.rowsBetween(1, Window.unboundedFollowing))
+    share = (F.col("Year") - before["Year"]) / (after["Year"] - before["Year"])
+    return F.coalesce(F.col(value), before["v"] + (after["v"] - before["v"]) * share)
+
+
+def panel_gap_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Deaths and births of every entity for each year from its first to its last, with gaps between known years filled.
+
+    Recorded values come before projected ones. The years between one row and the next are generated from the
+    two, without a calendar to join.
+    """
+    rows = demography(spark, root).groupBy("Entity", "Year").agg(
+        *(F.max(F.coalesce(f"{m}_estimates", f"{m}_medium")).alias(m.lower()) for m in ("Deaths", "Births")))
+    following = F.lead("Year", 1).over(Window.partitionBy("Entity").orderBy("Year"))
+    years = rows.select("Entity", "deaths", "births", F.col("Year").alias("own"), F.coalesce(following - 1, "Year").alias("until"))
+    spine = years.select("Entity", "deaths", "births", "own", F.explode(F.sequence("own", "until")).alias("Year"))
+    spine = spine.select("Entity", "Year", *(F.when(F.col("Year") == F.col("own"), F.col(c)).alias(c) for c in ("deaths", "births")))
+    filled = spine.select("Entity", "Year", *(x for c in ("deaths", "births") for x in (F.col(c).alias(f"{c}_known"), _between_known(c).alias(c))))
+    was_filled = [(F.col(f"{c}_known").isNull() & F.col(c).isNotNull()).alias(f"{c}_filled") for c in ("deaths", "births")]
+    return filled.select("Entity", "Year", "deaths", "births", *was_filled)
+
+
+PANEL_GAP_FILL_SQL = """
+WITH d AS (SELECT Entity, Year, max(coalesce(Deaths_estimates, Deaths_medium)) AS deaths, max(coalesce(Births_estimates, Births_medium)) AS births
+           FROM demography GROUP BY Entity, Year),
+y AS (SELECT Entity, unnest(range(min(Year), max(Year) + 1)) AS Year FROM d GROUP BY Entity),
+s AS (SELECT Entity, Year, deaths, births FROM y LEFT JOIN d USING (Entity, Year)),
+n AS (SELECT s.*, (SELECT max_by({'y': k.Year, 'v': k.deaths}, k.Year) FROM d k WHERE k.Entity = s.Entity AND k.Year < s.Year AND k.deaths IS NOT NULL) AS d0,
+             (SELECT min_by({'y': k.Year, 'v': k.deaths}, k.Year) FROM d k WHERE k.Entity = s.Entity AND k.Year > s.Year AND k.deaths IS NOT NULL) AS d1,
+             (SELECT max_by({'y': k.Year, 'v': k.births}, k.Year) FROM d k WHERE k.Entity = s.Entity AND k.Year < s.Year AND k.births IS NOT NULL) AS b0,
+             (SELECT min_by({'y': k.Year, 'v': k.births}, k.Year) FROM d k WHERE k.Entity = s.Entity AND k.Year > s.Year AND k.births IS NOT NULL) AS b1
+      FROM s),
+f AS (SELECT *, d0.v + (d1.v - d0.v) * (Year - d0.y) / (d1.y - d0.y) AS df, b0.v + (b1.v - b0.v) * (Year - b0.y) / (b1.y - b0.y) AS bf FROM n)
+SELECT Entity, Year, coalesce(deaths, df) AS deaths, coalesce(births, bf) AS births,
+       deaths IS NULL AND df IS NOT NULL AS deaths_filled, births IS NULL AND bf IS NOT NULL AS births_filled FROM f
+"""
+
+
+def panel_natural_decline(spark: SparkSession, root: str) -> DataFrame:
+    """Year from which each entity's deaths exceed its births for good, and in how many years they do at all."""
+    rows = demography(spark, root)
+    born, died = (F.coalesce(f"{m}_estimates", f"{m}_medium") for m in ("Births", "Deaths"))
+    declines = F.sort_array(F.collect_set(F.when(died > born, F.col("Year"))))
+    years = rows.groupBy("Entity").agg(declines.alias("years"), F.max(F.when(died <= born, F.col("Year"))).alias("grew"))
+    lasting = F.filter("years", lambda y: F.col("grew").isNull() | (y > F.col("grew")))
+    return years.select("Entity", F.get(lasting, F.lit(0)).alias("decline_from"), F.size("years").cast("long").alias("n_decline_years"))
+
+
+PANEL_NATURAL_DECLINE_SQL = """
+WITH d AS (SELECT DISTINCT Entity, Year, coalesce(Births_estimates, Births_medium) AS b, coalesce(Deaths_estimates, Deaths_medium) AS d FROM demography),
+k AS (SELECT * FROM d WHERE b IS NOT NULL AND d IS NOT NULL),
+f AS (SELECT Entity, min(Year) AS decline_from FROM k
+      WHERE NOT EXISTS (SELECT 1 FROM k AS l WHERE l.Entity = k.Entity AND l.Year >= k.Year AND l.d <= l.b) GROUP BY Entity),
+n AS (SELECT Entity, count(DISTINCT Year) AS n FROM k WHERE d > b GROUP BY Entity)
+SELECT e.Entity, decline_from, coalesce(n, 0) AS n_decline_years FROM (SELECT DISTINCT Entity FROM demography) e LEFT JOIN f USING (Entity) LEFT JOIN n USING (Entity)
+"""

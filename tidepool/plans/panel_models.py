@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.models.features import fit_features
+from tidepool.models.features import FittedFeatures, fit_features, joined_vectors, one_hot, sparse
 from tidepool.models.metrics import regression_metrics
 from tidepool.models.regression import fit_panel
 from tidepool.operators import aggregates as A
@@ -30,11 +30,14 @@ def split_panel(panel: DataFrame, seed: int = P.SPLIT_SEED, train_share: float =
     return hash_split(panel, seed, P.PANEL_KEY, train_share)
 
 
+def fitted_features(split: DataFrame) -> FittedFeatures:
+    """Feature statistics of the labelled train rows."""
+    return fit_features(split.where((F.col("split") == "train") & F.col(LABEL).isNotNull()), FEATURE_COLUMNS, "Entity")
+
+
 def panel_features(panel: DataFrame) -> DataFrame:
     split = split_panel(panel)
-    fit_rows = split.where((F.col("split") == "train") & F.col(LABEL).isNotNull())
-    feats = fit_features(fit_rows, FEATURE_COLUMNS, "Entity", index_invalid="keep")
-    out = feats.transform(split)
+    out = fitted_features(split).transform(split)
     return out.select("Entity", "Year", "split", *[f"x_{c}" for c in FEATURE_COLUMNS], "Entity_Index")
 
 
@@ -43,6 +46,19 @@ def panel_feature_table(spark: SparkSession, root: str) -> DataFrame:
     return panel_features(demography(spark, root))
 
 
+def panel_feature_vector(spark: SparkSession, root: str) -> DataFrame:
+    """The regression's feature vector for every row of an entity that it was fitted on, as a sparse vector.
+
+    First come the standardized numeric columns, then a place for each entity but the rarest.
+    """
+    split = split_panel(demography(spark, root))
+    feats = fitted_features(split)
+    rows = feats.transform(split).where(F.col("Entity_Index") < feats.categories)
+    numeric = sparse(len(feats.used), F.array(*map(F.lit, range(len(feats.used)))), F.array(*(f"x_{c}" for c in feats.used)))
+    vector = joined_vectors(numeric, one_hot(F.col("Entity_Index"), feats.categories))
+    return rows.select("Entity", "Year", vector.alias("v")).select("Entity", "Year", "v.size", "v.indices", "v.entries")
+
+
 @dataclass
 class PanelRegression:
     n_train: int
@@ -138,6 +154,19 @@ SELECT s.Entity, s.Year, s.split,
 FROM s LEFT JOIN i USING (Entity), m, d, k
 """
 
+# The feature table's columns as one vector; a column without values on fit rows has no place in it.
+PANEL_FEATURE_VECTOR_SQL = f"""
+WITH t AS ({PANEL_FEATURE_TABLE_SQL}),
+k AS (SELECT CAST(count(DISTINCT Entity) AS INTEGER) AS k FROM ({_SPLIT_SQL}) WHERE split = 'train' AND Deaths_medium IS NOT NULL),
+v AS (SELECT Entity, Year, k, CAST(Entity_Index AS INTEGER) AS ix,
+             list_filter([x_Year, x_Deaths_estimates, x_Births_estimates, x_Births_medium], lambda x: x IS NOT NULL) AS x
+      FROM t, k WHERE Entity_Index < k)
+SELECT Entity, Year, CAST(len(x) + k - 1 AS INTEGER) AS size,
+       CAST(range(len(x)) || CASE WHEN ix < k - 1 THEN [len(x) + ix] ELSE [] END AS INTEGER[]) AS indices,
+       x || CASE WHEN ix < k - 1 THEN [1.0::DOUBLE] ELSE [] END AS entries
+FROM v
+"""
+
 # Closed form with the entity effects absorbed; on this panel the recorded measures are
 # missing on every labelled row, so the numeric features are Year and Births_medium.
 _REGRESSION_CTES = f"""
