@@ -70,6 +70,53 @@ def test_leaks_of_items_that_are_mostly_names_or_numbers(spark):
     assert sorted((r["doc_id"], r["item_id"], r["reworded"]) for r in got) == [(k, k, False) for k in items]
 
 
+def plain_leaks(docs, items, least, size=8):
+    """Compare every alignment of every document with every item of at least ``size`` words, word by word."""
+
+    def form(word):
+        return "#" if word[0].isdigit() else "^" if word[0].isupper() else "@" if word in decontamination.UNITS else word
+
+    found = set()
+    for doc_id, doc in docs:
+        for item_id, item in items:
+            d, w, held = doc.split(), item.split(), set()
+            for shift in range(-len(w), len(d)):
+                own, exact = {}, {}
+                for at in range(len(w) - size + 1):
+                    a, b = w[at:at + size], d[max(at + shift, 0):at + shift + size]
+                    slots = sum(not form(x)[0].isalpha() for x in a)
+                    if at + shift < 0 or [form(x) for x in a] != [form(x) for x in b]:
+                        continue
+                    if slots * 2 > size:
+                        if a == b:
+                            exact[at] = set()
+                    else:
+                        own[at] = {(form(x), x, y) for x, y in zip(a, b) if not form(x)[0].isalpha()}
+                pairs = set().union(*own.values())
+                consistent = len(pairs) == len({p[:2] for p in pairs})
+                held |= exact.keys() | (own.keys() if consistent else set())
+            if len(held) >= least * (len(w) - size + 1):
+                found.add((doc_id, item_id, len(held)))
+    return found
+
+
+def test_leaks_against_all_alignments(spark):
+    r = random.Random(12)
+    vocabulary = [*WORDS[:9], "miles", "Anna", "Ben", "7", "12"]
+    items = [(k, " ".join(r.choices(vocabulary, k=r.randint(8, 30)))) for k in range(12)]
+    docs = [(100, " ".join(items[0][1].split()[:9] + WORDS * 2))]  # only the item's opening
+    for k in range(80):
+        parts = r.choice(items)[1].split()
+        for _ in range(r.choice([0, 0, 1, 2])):  # changed, added and lost words
+            at = r.randrange(len(parts))
+            parts[at:at + r.randint(0, 1)] = r.choices(vocabulary, k=r.randint(0, 2))
+        docs.append((k, " ".join(r.choices(vocabulary, k=5) + parts[r.randint(0, 9):] + r.choices(vocabulary, k=5))))
+    rows, bench = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    for least in (decontamination.LEAST_SHARE, 0.01):
+        got = {(x["doc_id"], x["item_id"], x["windows"]) for x in decontamination.contaminated(rows, bench, least=least).collect()}
+        assert got == plain_leaks(docs, items, least) and len(got) > 20
+
+
 ODD_TEXTS = [
     None, "", " ", "   ", "a   b", "\n \n\t", "x" * 500, "Tab\there\r\n", "é😀 ﬁ ½ \u0000", "don't 12345 3.14",
     "  two  blanks", "internationalization " * 50, "　wide　",

@@ -4,12 +4,13 @@ Each text becomes a template: numbers, units and capitalised names turn into typ
 placeholders. Windows of template words are joined by hash with the benchmark's windows. A match
 counts only if the changed words agree with each other over the whole aligned passage: the same
 name or number of the item must always stand for the same one in the document. Windows that are
-mostly placeholders would match too much, so they are joined by their own words.
+mostly placeholders would match too much, so they are joined by their own words. A document is reported
+when it holds a large enough share of an item's windows; one common phrase is no leak.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.once import let, with_once
@@ -17,6 +18,8 @@ from tidepool.llm.once import let, with_once
 WINDOW = 8
 #: Shorter items are common phrases, which show a leak only where they fill a line.
 MIN_WORDS = 5
+#: Part of an item's windows that a document must hold.
+LEAST_SHARE = 0.5
 #: Benchmark windows that are sent to every task (about 0.5 KB each); more are joined by a shuffle.
 BROADCAST_WINDOWS = 200_000
 #: Ids of 8 bytes that are sent to every task when documents are left out by id.
@@ -79,12 +82,12 @@ def _windows(texts: DataFrame, size: int) -> DataFrame:
     )
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Pairs ``doc_id, item_id`` with the number of matching windows and whether the wording was changed.
+def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, least: float = LEAST_SHARE) -> DataFrame:
+    """Pairs ``doc_id, item_id`` with the number of the item's ``windows`` found, their ``share`` and whether the wording was changed.
 
-    An item of fewer than ``window`` words is matched as a whole, and one of fewer than
-    ``MIN_WORDS`` only with a whole line. A window of which more than half are placeholders counts
-    only word for word. Null texts match nothing, and repeated rows give one pair.
+    A pair needs a share of ``least``; windows on both sides of an insertion or a gap count together. An item of fewer than ``window`` words
+    is matched as a whole, and one of fewer than ``MIN_WORDS`` only with a whole line. A window of which more than half are placeholders
+    counts only word for word. Null texts match nothing, and repeated rows give one pair.
     """
     items = benchmark.select(F.col("item_id").alias("id"), "text")
     lengths = items.select(F.least(F.size(words(F.col("text"))), F.lit(window)).alias("n")).where("n > 0")
@@ -97,16 +100,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) ->
     for more in pairs[1:]:
         matches = matches.unionByName(more)
     aligned = matches.groupBy("doc_id", "item_id", "shift").agg(
-        F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"),
-        F.array_distinct(F.collect_list("at")).alias("all"), F.array_distinct(F.collect_list(F.when(F.col("exact"), F.col("at")))).alias("exact"),
+        F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"), F.max("of").alias("of"),
+        F.collect_set("item_at").alias("all"), F.collect_set(F.when(F.col("exact"), F.col("item_at"))).alias("exact"),
     )
     values = F.array_distinct(F.transform("slots", lambda s: F.struct(s["kind"], s["item"])))
     changed = F.exists("slots", lambda s: s["item"] != s["doc"])
+    held = aligned.withColumn("held", F.when(F.size("slots") == F.size(values), F.col("all")).otherwise(F.col("exact"))).where(F.size("held") > 0)
     return (
-        aligned.withColumn("windows", F.size(F.when(F.size("slots") == F.size(values), F.col("all")).otherwise(F.col("exact"))).cast("long"))
-        .where("windows > 0")
-        .groupBy("doc_id", "item_id")
-        .agg(F.max("windows").alias("windows"), F.min(changed).alias("reworded"))
+        held.groupBy("doc_id", "item_id")
+        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("held")))).cast("long").alias("windows"), F.max("of").alias("of"), F.min(changed).alias("reworded"))
+        .select("doc_id", "item_id", "windows", (F.col("windows") / F.col("of")).alias("share"), "reworded")
+        .where(F.col("share") >= least)
     )
 
 
@@ -121,7 +125,7 @@ def _line_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
     found = docs.select(F.col("id").alias("doc_id"), F.explode(F.array_distinct(lines)).alias("line"))
     slots = F.array().cast("array<struct<kind:string,item:string,doc:string>>")
     return found.join(F.broadcast(item) if item.count() <= BROADCAST_WINDOWS else item, "line").select(
-        "doc_id", "item_id", F.lit(0).alias("shift"), F.lit(0).alias("at"), F.lit(True).alias("exact"), slots.alias("slots")
+        "doc_id", "item_id", F.lit(0).alias("shift"), F.lit(0).alias("item_at"), F.lit(1).alias("of"), F.lit(True).alias("exact"), slots.alias("slots")
     )
 
 
@@ -133,14 +137,15 @@ def _matches(docs: DataFrame, items: DataFrame, size: int, whole: bool) -> DataF
         F.col("id").alias("item_id"), F.col("at").alias("item_at"), "hash",
         F.col("found").alias("item_found"), template(F.col("found")).alias("form"),
     )
-    item = item.withColumn("exact", _mostly_slots(F.col("form"), size)).checkpoint()
+    last = F.max("item_at").over(Window.partitionBy("item_id"))
+    item = item.withColumn("exact", _mostly_slots(F.col("form"), size)).withColumn("of", last + 1).checkpoint()
     side = F.broadcast(item) if item.count() <= BROADCAST_WINDOWS else item
     slots = F.filter(
         F.arrays_zip(F.col("form").alias("kind"), F.col("item_found").alias("item"), F.col("found").alias("doc")),
         lambda s: _is_slot(s["kind"]) & ~F.col("exact"),
     )
     return _windows(docs, size).join(side, "hash").select(
-        F.col("id").alias("doc_id"), "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "at", "exact", slots.alias("slots")
+        F.col("id").alias("doc_id"), "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", "of", "exact", slots.alias("slots")
     )
 
 
