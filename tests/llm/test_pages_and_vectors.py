@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import io
+import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidepool.llm import extraction, neighbours, warc
+from tidepool.llm import extraction, markup, neighbours, warc
 
 
 def test_archive_round_trip(spark, tmp_path):
@@ -70,9 +71,75 @@ def test_names_that_only_resemble_dropped_ones():
     want = ["Hills", "Effects", "Text"]
     for around in ("div class='has-sidebar'", "div class='no-sidebar wide'", "div id='sidebar'", "form id='page'"):
         page = f"<body><nav>Home</nav><{around}><article>{body}<div class='wide ad'>Buy</div></article></{around.split()[0]}></body>"
-        assert [b.text for b in extraction.blocks(page)] == want
+        assert [b.text for b in markup.blocks(page)] == want
     teaser = "<div class='related'><article>More</article></div>"
-    assert [b.text for b in extraction.blocks(f"<main>{body}{teaser}</main>")] == want
+    assert [b.text for b in markup.blocks(f"<main>{body}{teaser}</main>")] == want
+
+
+@pytest.mark.parametrize(("page", "want"), [
+    ("<ul><li class=ad>Buy<li>First<li>Second</ul>", ["First", "Second"]),
+    ("<p class=notice>Note<div>Real text</div>", ["Real text"]),
+    ("<p>See <img alt=Bob's src=a.png>here, it's <b title='a > b'>big</b>", ["See here, it's big"]),
+    ("<div>One <svg class='i' />two <svg><text>x</text></svg>three <math><mi>x</mi></math></div><p>Four", ["One two three x", "Four"]),
+    ("<dl><dt>A<dd class=advert>B<dt>C<dd>D</dl>", ["A", "C", "D"]),
+    ("<table><tr><td>A<td class='ad'>B<tr><td>C</table>D", ["A", "C", "D"]),
+    ("<head><title>T</title><p>Text</p>", ["Text"]),
+    ("<div class='site-nav'>Home</div><div id=ad-slot>Buy</div><div class='commentList'>Nice</div><div class=has-sidebar>Text</div>", ["Text"]),
+    ("<p>a < b <x-y>c</x-y> &lt;i&gt; <span class=promo>Buy</span>d</p", ["a < b c <i> d"]),
+    ("<p>One</div>two</p><!-- > <p>no --><!--> three", ["One", "two", "three"]),
+    ("<h2>Title<h3>Sub</h2>Text<textarea><p>form</textarea>", ["Title", "Sub", "Text"]),
+])
+def test_pages_are_read_as_browsers_do(page, want):
+    assert [b.text for b in markup.blocks(page)] == want
+
+
+def test_teaser_is_not_the_article():
+    empty = np.zeros(0, np.int64)
+    text = "<p>A long text about hills and all that grows there.</p>" * 2
+    for page in (f"<div>{text}</div><article>More</article>", f"<article><h1>A</h1>{text}</article><p>Made by us</p>"):
+        assert "long text" in extraction.article(page, "", empty)
+        assert "More" not in extraction.article(page, "", empty) and "Made" not in extraction.article(page, "", empty)
+    assert extraction.article(f"<main>{text}<article>More</article></main><p>Made by us</p>", "", empty).endswith("there.\nMore")
+
+
+def plain_template(pages):
+    """Texts of one site's template: compare whole occurrence vectors and orders of all pairs of tokens."""
+    found = [[(t["key"], t["within"]) for t in extraction._tokens("s", p)] for p in dict.fromkeys(pages)]
+    keys = {k: w for page in found for k, w in page}
+    vectors = {k: tuple(sum(k == x for x, _ in page) for page in found) for k in keys}
+    template = set()
+    for key, within in keys.items():
+        n = sum(v > 0 for v in vectors[key])
+        if within is None or n < 2 or not any(vectors[w] == vectors[key] for w in (within if n >= extraction.LEAST_PAGES else within[:1])):
+            continue
+        group = {k for k in keys if vectors[k] == vectors[key]}
+        orders = [[k for k, _ in page if k in group] for page in found]
+        orders = {tuple(o[i:i + len(group)]) for o in orders for i in range(0, len(o), len(group))}
+        if len(orders) == 1:
+            template.add(key)
+    return template
+
+
+def test_template_against_whole_vectors(spark):
+    r = random.Random(3)
+    boxes = ["<div class='top'>All about hills</div>", "<ul><li>One<li>Two</ul>", "<div><p>Made by us</p><p>In the hills</p></div>"]
+    sites, rows = {}, []
+    for site in range(12):
+        used = r.sample(boxes, 2)
+        for k in range(r.randint(1, 6)):
+            parts = [*used, f"<div><p>Own {k}</p><p>{r.choice('ab')}</p></div>", *(["<p>Seen</p>"] * r.randint(0, 2))]
+            if site % 3 == 0:
+                r.shuffle(parts)
+            sites.setdefault(site, []).append(f"<body>{''.join(parts)}</body>")
+            rows.append((len(rows), f"http://s{site}/", sites[site][-1]))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {}
+    for x in extraction.template_texts(pages).collect():
+        got.setdefault(x["site"], set()).add(x["key"])
+    names = {site: {extraction._key(f"s{site}", b.path, b.text): extraction._key("s", b.path, b.text) for p in ps for b in markup.blocks(p)} for site, ps in sites.items()}
+    want = {site: plain_template(ps) for site, ps in sites.items()}
+    assert {site: {names[site][k] for k in got.get(f"s{site}", ())} for site in sites} == want
+    assert sum(map(len, want.values())) > 10
 
 
 def test_template_of_unmarked_pages(spark, monkeypatch):

@@ -1,20 +1,16 @@
 """Extract the article from web pages, with each site's template deduced from its own pages.
 
-A text belongs to a site's template if, page by page, it occurs exactly as often as the place it
-stands in or an element around it: both then fall into one equivalence class of occurrence vectors,
-and the text is nested in the element. So any number of fixed texts can share a place, and an
-optional box that only some pages have is found like one that all have. Equal pages count once. What remains are the slots
-that pages fill with their own text; those in menus, adverts and the like are left out by their
-element.
+Tokens are the elements and texts of a page. Those of a site that occur equally often on every page form an
+equivalence class. A class is valid if its tokens always come in the same order, again and again if they
+repeat. A text belongs to the template if its class is valid and also has the place that the text stands
+in or an element around it, so that it is nested there. Any number of fixed texts can share a place, and an
+optional box that only some pages have is found like one that all have. Equal pages count once. What remains are
+the slots that pages fill with their own text; those in menus, adverts and the like are left out by their element.
 """
 
 from __future__ import annotations
 
-import html
-import re
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,150 +18,44 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.llm.markup import Block, blocks
+
 #: Template texts, at 8 bytes each, that are sent to every task; more are joined by site.
 BROADCAST_TEXTS = 2_000_000
 
 #: Pages of a site that must differ for a text to be matched with an element around its place.
 LEAST_PAGES = 3
 
-#: Elements that hold no article text.
-DROPPED = frozenset(
-    "head title nav menu header footer aside form button select option textarea label dialog noscript template iframe "
-    "svg canvas object audio video".split()
-)
-#: Whole class names and ids that mark such an element.
-DROPPED_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navigation navbar menu breadcrumb "
-    "breadcrumbs header footer sidebar aside widget cookie cookies consent notice alert popup modal newsletter subscribe "
-    "signup login share sharing social comment comments disqus replies related recommended".split()
-)
-#: Those of them that also mark a section inside an article.
-COMMENT_NAMES = frozenset("comment comments disqus replies".split())
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-#: Elements inside a line of text; all others end a block.
-INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
-)
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)/?>"
-    r"|<[!?][^>]*>",
-    re.DOTALL | re.IGNORECASE,
-)
-_ARTICLE = re.compile(r"<article\b", re.IGNORECASE)
-_NAMES = re.compile(r"(?<![\w-])(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-
-
-@dataclass(frozen=True)
-class Block:
-    """A block of text, the path of elements to it, and whether a template text may stand there.
-
-    ``around`` has the full path and the number on the page of each element that the block is in.
-    """
-
-    path: str
-    text: str
-    in_article: bool
-    named: bool
-    around: tuple[tuple[str, int], ...] = ()
-
-
-@dataclass(eq=False)
-class _Element:
-    """An open element: its name in the path, whether it is to be dropped, and whether an article is in it."""
-
-    tag: str
-    name: str
-    place: tuple[str, int]
-    dropped: bool
-    holds_article: bool = False
-
-
-def _is_dropped(tag: str, names: set[str], in_article: bool) -> bool:
-    """Whether an element's tag, or one of its class names and ids, marks it as no part of an article."""
-    if tag in DROPPED:
-        return True
-    if tag in ("html", "body", "main") or tag in HEADINGS:
-        return False
-    if tag == "article" or (tag == "section" and in_article):
-        return not COMMENT_NAMES.isdisjoint(names)
-    return not DROPPED_NAMES.isdisjoint(names)
-
-
-def blocks(page: str | None) -> list[Block]:
-    """A page's blocks in order, without those in elements that hold no article text.
-
-    An element to be dropped may hold the article itself, like a form around the whole page. If such
-    elements have more of the text in articles than is left without them, they are kept.
-    """
-    page = page or ""
-    found: list[tuple[Block, list[_Element]]] = []  # with the elements around it that are to be dropped
-    open_tags: list[_Element] = []
-    line: list[str] = []
-    article_tag = "article" if _ARTICLE.search(page) else "main"
-
-    def flush() -> None:
-        text = " ".join(html.unescape("".join(line)).split())
-        line.clear()
-        around = [t for t in open_tags if t.dropped]
-        if text:
-            path = [t.name for t in open_tags]
-            in_article = any(t.tag in ("article", "main") for t in open_tags)
-            found.append((Block("/".join(path[-6:]), text, in_article, "." in "".join(path[-1:]), tuple(t.place for t in open_tags)), around))
-
-    at = 0
-    for m in _MARKUP.finditer(page):
-        line.append(page[at:m.start()])
-        at = m.end()
-        tag = (m["tag"] or "").lower()
-        if not tag:
-            continue
-        if tag in INLINE:
-            if tag == "br":
-                line.append(" ")
-            continue
-        flush()
-        if m["end"]:
-            for k in range(len(open_tags) - 1, -1, -1):
-                if open_tags[k].tag == tag:
-                    del open_tags[k:]
-                    break
-        elif tag not in VOID:
-            if tag == "p" and open_tags and open_tags[-1].tag == "p":
-                open_tags.pop()
-            given = ["".join(groups).lower() for groups in _NAMES.findall(m["attributes"])]
-            dropped = _is_dropped(tag, {n for g in given for n in g.split()}, any(t.tag == article_tag for t in open_tags))
-            if tag in ("article", "main") and not dropped:
-                for t in open_tags:
-                    t.holds_article = True
-            words = sorted({n for g in given for n in re.findall("[a-z]+", g)})
-            name = ".".join([tag, *words])
-            path = f"{open_tags[-1].place[0]}/{name}" if open_tags else name
-            open_tags.append(_Element(tag, name, (path, m.start()), dropped))
-    line.append(page[at:])
-    flush()
-    left = sum(len(b.text) for b, around in found if b.in_article and not around)
-    held = sum(len(b.text) for b, around in found if b.in_article and around and all(t.holds_article for t in around))
-    return [b for b, around in found if not around or (held > left and all(t.holds_article for t in around))]
-
 
 def _key(*parts: str) -> int:
     return xxhash.xxh3_64_intdigest("\x00".join(parts)) - (1 << 63)
 
 
 def _tokens(site: str, page: str | None) -> list[dict]:
-    """Each text, place and element of a page with its count; a text also names its place and the elements around it."""
-    found = blocks(page)
-    elements = {e for b in found for e in b.around}
-    keys = {path: _key(site, "element", path, "") for path, _ in elements}
-    counts = Counter(keys[path] for path, _ in elements) + Counter(_key(site, b.path) for b in found)
-    texts = Counter(_key(site, b.path, b.text) for b in found)
-    within = {_key(site, b.path, b.text): [_key(site, b.path), *(keys[path] for path, _ in b.around)] for b in found}
-    return [{"key": k, "count": n, "within": within.get(k)} for k, n in (counts + texts).items()]
+    """The elements and texts of a page in their order; a text also names its place and the elements around it."""
+    found, seen, keys = [], set(), {}
+    for b in blocks(page):
+        for element in b.around:
+            if element not in seen:
+                seen.add(element)
+                keys[element[0]] = _key(site, "element", element[0], "")
+                found.append({"key": keys[element[0]], "at": len(found), "within": None})
+        place = _key(site, b.path)
+        found.append({"key": place, "at": len(found), "within": None})
+        found.append({"key": _key(site, b.path, b.text), "at": len(found), "within": [place, *(keys[path] for path, _ in b.around)]})
+    return found
+
+
+def _main_text(found: list[Block]) -> list[Block]:
+    """The blocks of the page's article or main element if it has half of the text, else all but those of such small articles."""
+    total, size = sum(len(b.text) for b in found), {"article": 0, "main": 0, "": 0}
+    for b in found:
+        size[b.region] += len(b.text)
+    if 2 * size["article"] >= total:
+        return [b for b in found if b.region == "article"]
+    if 2 * (size["article"] + size["main"]) >= total:
+        return [b for b in found if b.region]
+    return [b for b in found if b.region != "article"]
 
 
 def article(page: str | None, site: str, template: np.ndarray) -> str:
@@ -174,19 +64,15 @@ def article(page: str | None, site: str, template: np.ndarray) -> str:
     Inside an article only an element with a class or id of its own can be part of the template:
     a site that holds one article many times does not lose it.
     """
-    found = blocks(page)
-    marked = any(b.in_article for b in found)
-    kept = []
-    for b in found:
-        if marked and not b.in_article:
-            continue
-        if len(template) and (b.named or not b.in_article):
+    own = []
+    for b in blocks(page):
+        if len(template) and (b.named or not b.region):
             key = _key(site, b.path, b.text)
             at = np.searchsorted(template, key)
             if at < len(template) and template[at] == key:
                 continue
-        kept.append(b.text)
-    return "\n".join(kept)
+        own.append(b)
+    return "\n".join(b.text for b in _main_text(own))
 
 
 def site_of(url: Column) -> Column:
@@ -197,25 +83,41 @@ def site_of(url: Column) -> Column:
 def template_texts(pages: DataFrame) -> DataFrame:
     """Keys of the texts that belong to each site's template: ``site, key``.
 
-    The occurrence vector of a text, place or element is summed up as one number per site, by adding
-    a hash of each page and the count there. So a site of any size needs a few numbers per text.
+    The occurrence vector of a token is summed up as one number per site, by adding a hash of each page and the
+    count there. So a site of any size needs a few numbers per token.
     """
 
-    @F.arrow_udf("array<struct<key: long, count: int, within: array<long>>>")
+    @F.arrow_udf("array<struct<key: long, at: int, within: array<long>>>")
     def tokens(sites: pa.Array, texts: pa.Array) -> pa.Array:
         rows = [_tokens(s, t) for s, t in zip(sites.to_pylist(), texts.to_pylist())]
-        return pa.array(rows, pa.list_(pa.struct([("key", pa.int64()), ("count", pa.int32()), ("within", pa.list_(pa.int64()))])))
+        return pa.array(rows, pa.list_(pa.struct([("key", pa.int64()), ("at", pa.int32()), ("within", pa.list_(pa.int64()))])))
 
     found = pages.select(site_of(F.col("url")).alias("site"), F.xxhash64("html").alias("page"), "html")
     found = found.select("site", "page", F.explode(tokens("site", "html")).alias("t")).select("site", "page", "t.*")
-    found = found.distinct()  # copies of a page are no evidence for a template
-    vector = F.sum(F.xxhash64("page", "count").cast("decimal(38,0)")).alias("vector")
-    # The elements around a text follow from its key, but for paths cut short.
-    classes = found.groupBy("site", "key").agg(vector, F.count("*").alias("pages"), F.min("within").alias("within")).where("pages > 1")
-    texts = classes.where("within IS NOT NULL").select("site", "key", "vector", "pages", F.posexplode("within").alias("at", "element"))
-    texts = texts.where((F.col("at") == 0) | (F.col("pages") >= LEAST_PAGES))
-    elements = classes.where("within IS NULL").select("site", F.col("key").alias("element"), "vector")
-    return texts.join(elements, ["site", "element", "vector"]).select("site", "key").distinct()
+    # Copies of a page are no evidence for a template. The elements around a text follow from its key, but for paths cut short.
+    on_page = found.groupBy("site", "key", "page").agg(F.sort_array(F.collect_set("at")).alias("at"), F.min("within").alias("within"))
+    vector = F.sum(F.xxhash64("page", F.size("at")).cast("decimal(38,0)")).alias("vector")
+    on_page = on_page.checkpoint()
+    common = on_page.groupBy("site", "key").agg(vector, F.count("*").alias("pages"), F.min("within").alias("within")).where("pages > 1").checkpoint()
+    texts = common.where("within IS NOT NULL").select("site", "key", "vector", "pages", F.posexplode("within").alias("place", "element"))
+    texts = texts.where((F.col("place") == 0) | (F.col("pages") >= LEAST_PAGES))
+    elements = common.where("within IS NULL").select("site", F.col("key").alias("element"), "vector")
+    nested = texts.join(elements, ["site", "element", "vector"]).select("site", "key", "vector").distinct().checkpoint()
+    classes = common.join(nested.select("site", "vector").distinct(), ["site", "vector"], "left_semi").select("site", "key", "vector")
+    return nested.join(_in_order(on_page, classes), ["site", "vector"], "left_semi").select("site", "key")
+
+
+def _in_order(on_page: DataFrame, classes: DataFrame) -> DataFrame:
+    """``site, vector`` of the classes whose tokens come in the same order on every page and in every repeat."""
+    tokens = on_page.select("site", "key", "page", "at").join(classes, ["site", "key"])
+    tokens = tokens.select("site", "vector", "page", F.explode("at").alias("at"), "key")
+    order = F.transform(F.sort_array(F.collect_list(F.struct("at", "key"))), lambda t: t["key"])
+    runs = tokens.groupBy("site", "vector", "page").agg(order.alias("keys")).withColumn("n", F.size(F.array_distinct("keys")))
+    first = F.slice("keys", F.lit(1), F.col("n"))
+    repeats = F.flatten(F.array_repeat(first, (F.size("keys") / F.col("n")).cast("int"))) == F.col("keys")
+    runs = runs.select("site", "vector", F.xxhash64(first).alias("order"), repeats.alias("repeats"))
+    same = runs.groupBy("site", "vector").agg(F.min("repeats").alias("repeats"), F.min("order").alias("a"), F.max("order").alias("b"))
+    return same.where("repeats AND a = b").select("site", "vector")
 
 
 def extract(spark: SparkSession, pages: DataFrame) -> DataFrame:
