@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2
 
 from tidepool.llm import chat, decontamination, pieces, toxicity
 from tidepool.llm.token_counts import token_counts
@@ -197,3 +198,36 @@ def test_pairs_with_null_roles_and_texts(spark):
     assert got["rejected"] == "<|assistant|>\nNo<|end|>\n"
     assert [got["chosen"][s["start"]:s["end"]] for s in got["chosen_mask"]] == ["<|end|>\n"]
     assert [got["rejected"][s["start"]:s["end"]] for s in got["rejected_mask"]] == ["No<|end|>\n"]
+
+
+def ties(ids, others):
+    """Whether two encodings differ only in the order of the same pieces, which gives them the same score."""
+    return len(ids) == len(others) and sorted(ids) == sorted(others)
+
+
+@pytest.mark.parametrize("with_bytes", [True, False])
+def test_scored_pieces_match_the_library(spark, tmp_path, with_bytes):
+    # A small vocabulary written by hand, with made-up scores.
+    r = random.Random(4)
+    model = sentencepiece_model_pb2.ModelProto()
+    model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
+    model.trainer_spec.byte_fallback = with_bytes
+    model.normalizer_spec.name = "identity"
+    model.normalizer_spec.remove_extra_whitespaces = False
+    kinds = model.SentencePiece
+    for name, kind in (("<unk>", kinds.UNKNOWN), ("<s>", kinds.CONTROL), ("</s>", kinds.CONTROL)):
+        model.pieces.add(piece=name, score=0, type=kind)
+    for b in range(256 * with_bytes):
+        model.pieces.add(piece=f"<0x{b:02X}>", score=0, type=kinds.BYTE)
+    names = {"▁", *"abcde", *("".join(r.choices("abcde", k=r.randint(2, 5))) for _ in range(60))}
+    for name in sorted(names | {f"▁{n}" for n in list(names)[:30]}):
+        model.pieces.add(piece=name, score=-r.uniform(1, 12))
+    path = str(tmp_path / "scored.model")
+    (tmp_path / "scored.model").write_bytes(model.SerializeToString())
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = ["", " ", "a  b", "xyz é", *("".join(r.choices("abcde  é☃", k=r.randint(1, 60))) for _ in range(300))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in pieces.encode_documents(rows, path).collect():
+        want = library.encode(texts[row["doc_id"]])
+        assert row["pieces"] == want or ties(row["pieces"], want), texts[row["doc_id"]]
+        assert row["exact"] == (with_bytes or not set("xyzé☃") & set(texts[row["doc_id"]]))

@@ -4,9 +4,10 @@ Words repeat, and distinct words share prefixes. So the words of a batch are mad
 with their leading blank and sorted, which lays them out as the depth-first walk of a trie. Each
 step keeps the forward state of the prefix it shares with the word before and computes only the rest.
 
-The vocabulary is one of merged pairs (BPE), so the forward state is not a best sum of scores. It
-is the last piece of the prefix's encoding. Exactly one piece can end a prefix: the one that
-merging would leave standing next to the piece before it.
+For a vocabulary of scored pieces (unigram) the forward state is the best sum of scores for each prefix and
+the last piece of the encoding that has it, as in Viterbi's algorithm. For one of merged pairs (BPE) a best sum
+would give other pieces than merging does, so only the last piece is kept. Exactly one piece can end a
+prefix there: the one that merging would leave standing next to the piece before it.
 """
 
 from __future__ import annotations
@@ -29,8 +30,16 @@ MARK = "▁"
 REMEMBERED = 1_000_000
 
 
+#: What an unknown character costs beside the least likely piece.
+UNKNOWN_PENALTY = 10.0
+
+
 class Pieces:
-    """Encoder and decoder for a SentencePiece BPE model with byte fallback."""
+    """Encoder and decoder for a SentencePiece model, unigram or BPE, whose pieces hold blanks only at their start.
+
+    The scores of a BPE model are whole numbers, the ranks of its pairs. Unknown characters turn into bytes, or, where
+    the vocabulary has none, each run of them into the unknown piece.
+    """
 
     def __init__(self, path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -43,10 +52,16 @@ class Pieces:
         self.longest = max(map(len, self.ids))
         self.text = [b"" if s else n.encode() for n, s in zip(names, special)]
         for b, i in enumerate(self.bytes):
-            self.text[i] = bytes([b])
+            if model.is_byte(i):
+                self.text[i] = bytes([b])
         inner = {c for n in self.ids if len(n) > 1 for c in n}
         alone = "".join(c for c in "\n\r\t" if c not in inner)  # characters that join no piece end a word
         self.word = re.compile(f" *[^ {alone}]+| +" + (f"|[{alone}]" if alone else ""))
+        scores = {n: -r[0] for n, r in self.rank.items()}
+        self.scores = scores if any(s % 1 for s in scores.values()) else None
+        self.unknown_score = min(scores.values()) - UNKNOWN_PENALTY
+        self.has_bytes = model.is_byte(self.bytes[0])
+        self.unknown = model.unk_id()
         self.known: dict[str, bytes] = {}
         self.fits: dict[tuple[str, str], bool] = {}
 
@@ -83,9 +98,24 @@ class Pieces:
                         break
             last.append(found)
 
+    def score(self, word: str, last: list[str], best: list[float]) -> None:
+        """Add the best sum of scores of each further prefix of ``word``, and the piece that it ends in.
+
+        Pieces that make the same text in another order, like ``a`` and ``aa``, have equal sums; the longer one comes last.
+        """
+        for end in range(len(best), len(word) + 1):
+            most, found = -np.inf, ""
+            for start in range(max(0, end - self.longest), end):
+                piece = word[start:end]
+                score = self.scores.get(piece, self.unknown_score if end - start == 1 else None)
+                if score is not None and best[start] + score > most:
+                    most, found = best[start] + score, piece
+            best.append(most)
+            last.append(found)
+
     def learn(self, words: set[str]) -> None:
         """Encode distinct words in sorted order, each from where it parts from the one before."""
-        before, last = "", [""]
+        before, last, best = "", [""], [0.0]
         for word in sorted(words):
             shared = 0
             for a, b in zip(before, word):
@@ -93,14 +123,20 @@ class Pieces:
                     break
                 shared += 1
             del last[shared + 1:]
-            self.extend(word, last)
+            if self.scores:
+                del best[shared + 1:]
+                self.score(word, last, best)
+            else:
+                self.extend(word, last)
             ids, end = array("i"), len(word)
             while end:
                 piece = last[end]
                 if piece in self.ids:
                     ids.append(self.ids[piece])
-                else:
+                elif self.has_bytes:
                     ids.extend(self.bytes[b] for b in reversed(piece.encode("utf-8", "replace")))
+                elif not ids or ids[-1] != self.unknown:
+                    ids.append(self.unknown)
                 end -= len(piece)
             ids.reverse()
             self.known[word] = ids.tobytes()
