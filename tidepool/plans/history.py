@@ -8,12 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.functions.bars import report_columns
+from tidepool.functions.bars import in_morning, report_columns
 from tidepool.plans.bars import BAR_KEY
 from tidepool.session import work_dir
 from tidepool.sources.day_table import merge, read_days
 from tidepool.sources.snapshots import DAILY_PREFIX, finished_in_listing
-from tidepool.sources.tables import report_objects, report_rows
+from tidepool.sources.tables import report_objects, report_rows, trade_bars
 
 HISTORY_COLUMNS = ["snapshot", *BAR_KEY, "StartPrice", "EndPrice", "std", "EndPrice_MXN"]
 
@@ -97,3 +97,42 @@ k AS (SELECT *, sum(n_old) OVER (PARTITION BY ISIN, Date, Time) AS o, sum(n_new)
 SELECT ISIN, Date, Time, StartPrice, EndPrice, CASE WHEN o = 0 THEN 'added' WHEN n = 0 THEN 'removed' ELSE 'changed' END AS change, n_old, n_new
 FROM k WHERE n_old <> n_new
 """
+
+
+def compare_bars(published: DataFrame, source: DataFrame) -> DataFrame:
+    """``ISIN, Date, Time, kind``: how the prices last published for each bar compare with those in the source.
+
+    ``published`` has a column ``snapshot``, and only a bar's newest one counts. ``kind`` is ``same`` or ``changed`` by the
+    distinct pairs of start and end price, ``unpublished`` where only the source has the bar and ``withdrawn`` where only
+    a snapshot has it. Nulls are equal. Pairs are compared as rows, so a bar with very many of them is no burden.
+    """
+    prices = [*BAR_KEY, "StartPrice", "EndPrice"]
+    both = published.select(*prices, "snapshot", F.lit(False).alias("sourced")).unionByName(
+        source.select(*prices, F.lit(None).cast("string").alias("snapshot"), F.lit(True).alias("sourced")))
+    pairs = both.groupBy(*prices).agg(F.max("snapshot").alias("snapshot"), F.max("sourced").alias("sourced"))
+    newest = F.max("snapshot").over(Window.partitionBy(*BAR_KEY))
+    current = F.coalesce(F.col("snapshot") == newest, F.lit(False))
+    bars = pairs.select(*BAR_KEY, "sourced", current.alias("current")).where("sourced OR current").groupBy(*BAR_KEY)
+    kind = (F.when(F.every(F.col("sourced") & F.col("current")), "same").when(~F.some("current"), "unpublished")
+            .when(~F.some("sourced"), "withdrawn").otherwise("changed"))
+    return bars.agg(kind.alias("kind"))
+
+
+def report_source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per trading day, how many bars are published as the source has them now; all others are written to a table."""
+    bars = compare_bars(snapshot_rows(spark, root), trade_bars(spark, root).where(in_morning())).checkpoint()
+    bars.where("kind <> 'same'").write.parquet(f"{work_dir(spark, 'report_source_audit')}/differences")
+    kinds = ("same", "changed", "unpublished", "withdrawn")
+    return bars.groupBy("Date").agg(*(F.count_if(F.col("kind") == k).alias(f"n_{k}") for k in kinds))
+
+
+REPORT_SOURCE_AUDIT_SQL = f"""
+WITH {_SNAPSHOT_ROWS_SQL},
+n AS (SELECT *, max(snapshot) OVER (PARTITION BY ISIN, Date, Time) AS newest FROM r),
+p AS (SELECT ISIN, Date, Time, list_sort(list(DISTINCT {{'s': StartPrice, 'e': EndPrice}})) AS p FROM n WHERE snapshot = newest GROUP BY ISIN, Date, Time),
+s AS (SELECT ISIN, Date, Time, list_sort(list(DISTINCT {{'s': StartPrice, 'e': EndPrice}})) AS s FROM trade_bars
+      WHERE Time >= '08:00' AND Time <= '12:00' GROUP BY ISIN, Date, Time),
+b AS (SELECT ISIN, Date, Time, max(p) AS p, max(s) AS s FROM (SELECT *, NULL AS s FROM p UNION ALL BY NAME SELECT *, NULL AS p FROM s) GROUP BY ISIN, Date, Time)
+SELECT Date, count(*) FILTER (WHERE p = s) AS n_same, count(*) FILTER (WHERE p <> s) AS n_changed,
+       count(*) FILTER (WHERE p IS NULL) AS n_unpublished, count(*) FILTER (WHERE s IS NULL) AS n_withdrawn FROM b GROUP BY Date
+"""

@@ -301,3 +301,34 @@ f AS (SELECT Entity, min(Year) AS decline_from FROM k
 n AS (SELECT Entity, count(DISTINCT Year) AS n FROM k WHERE d > b GROUP BY Entity)
 SELECT e.Entity, decline_from, coalesce(n, 0) AS n_decline_years FROM (SELECT DISTINCT Entity FROM demography) e LEFT JOIN f USING (Entity) LEFT JOIN n USING (Entity)
 """
+
+
+#: Years whose recorded deaths a trend is fitted on.
+TREND_YEARS = (2002, 2021)
+
+
+def panel_deaths_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Projected deaths beside the exponential trend of each entity's recorded deaths.
+
+    The trend is a least-squares line through the logarithms of the recorded deaths, which projected values never
+    change. It is null with fewer than two recorded years.
+    """
+    rows = demography(spark, root).groupBy(*PANEL_KEY).agg(F.max("Deaths_estimates").alias("recorded"), F.max("Deaths_medium").alias("Deaths_medium"))
+    logs = rows.withColumn("log", F.when(F.col("Year").between(*TREND_YEARS) & (F.col("recorded") > 0), F.ln("recorded")))
+    entity = Window.partitionBy("Entity")  # one row per year
+    fitted = logs.select(
+        *PANEL_KEY, "Deaths_medium", F.count("log").over(entity).alias("n_fit"), F.regr_slope("log", "Year").over(entity).alias("slope"),
+        F.avg("log").over(entity).alias("level"), F.avg(F.when(F.col("log").isNotNull(), F.col("Year"))).over(entity).alias("middle"),
+    )
+    trend = F.when(F.col("n_fit") > 1, F.exp(F.col("level") + F.col("slope") * (F.col("Year") - F.col("middle"))))
+    return fitted.where("Deaths_medium IS NOT NULL").select(
+        *PANEL_KEY, "Deaths_medium", "n_fit", trend.alias("trend_deaths"), (F.col("Deaths_medium") / trend).alias("ratio"))
+
+
+PANEL_DEATHS_FORECAST_SQL = """
+WITH d AS (SELECT DISTINCT Entity, Year, Deaths_estimates AS e, Deaths_medium FROM demography),
+f AS (SELECT Entity, count(*) AS n, regr_slope(ln(e), Year) AS b, regr_intercept(ln(e), Year) AS a FROM d
+      WHERE e > 0 AND Year BETWEEN 2002 AND 2021 GROUP BY Entity),
+t AS (SELECT Entity, Year, Deaths_medium, coalesce(n, 0) AS n_fit, CASE WHEN n > 1 THEN exp(a + b * Year) END AS trend_deaths FROM d LEFT JOIN f USING (Entity))
+SELECT *, Deaths_medium / trend_deaths AS ratio FROM t WHERE Deaths_medium IS NOT NULL
+"""

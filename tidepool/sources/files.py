@@ -71,6 +71,11 @@ def object_key(path: Column, root: str) -> Column:
     return F.substr(decoded(F.parse_url(path, F.lit("PATH"))), F.lit(len(root) + 2))
 
 
+def listed_key(path: Column, root: str) -> Column:
+    """As :func:`object_key`, for a path as :func:`header_census` gives it, which is not written as a URL."""
+    return F.substr(F.regexp_replace(path, "^[^/:]+:(//[^/]*)?", ""), F.lit(len(root) + 2))
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller has made itself."""
     fs, hpath = hadoop_fs(spark, path)
@@ -136,11 +141,13 @@ def schema_for_header(header: str, types: dict[str, T.DataType] = BAR_TYPES) ->
 
 
 def read_csv_by_header(spark: SparkSession, groups: dict[str, list[str]], keep: Sequence[str],
-                       types: dict[str, T.DataType] = BAR_TYPES, with_path: bool = False) -> DataFrame:
+                       types: dict[str, T.DataType] = BAR_TYPES, with_path: bool = False,
+                       line_breaks: bool = False) -> DataFrame:
     """Read each header's files as one scan by name and union them, keeping ``keep`` in order.
 
     A kept column missing from a header is null for that header's rows. A kept column that
-    no header has is an error, since it would be null everywhere.
+    no header has is an error, since it would be null everywhere. With ``line_breaks``, quoted cells may
+    hold them; each file is then read by one task.
     """
     present = {c for h in groups for c in header_names(h)}
     missing = [c for c in keep if c not in present]
@@ -150,7 +157,7 @@ def read_csv_by_header(spark: SparkSession, groups: dict[str, list[str]], keep:
     for header, paths in sorted(groups.items()):
         schema = schema_for_header(header, types)
         scan = (spark.read.schema(schema).option("header", "true").option("escape", '"')
-                .option("mode", "PERMISSIVE").csv([_escape_glob(p) for p in paths]))
+                .option("mode", "PERMISSIVE").option("multiLine", str(line_breaks).lower()).csv([_escape_glob(p) for p in paths]))
         names = set(schema.fieldNames())
         cols = [F.col(c) if c in names else F.lit(None).cast(types.get(c, T.StringType())).alias(c)
                 for c in keep]
