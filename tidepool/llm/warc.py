@@ -48,7 +48,9 @@ def resolve_revisits(headers: DataFrame, smallest: int = SMALLEST_SHARED) -> Dat
     shared = headers.where((F.col("payload_bytes") >= smallest) & F.col("page_id").isNotNull())
     first = shared.groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
     first = first.where("refers_to < last").drop("last")
-    return shared.join(first, "payload_digest").where("page_id > refers_to").select("page_id", "payload_digest", "refers_to").distinct()
+    revisits = shared.join(first, "payload_digest").where("page_id > refers_to").select("page_id", "payload_digest", "refers_to")
+    # Dealt out by page, so that Spark may split the join where one payload has most of the pages.
+    return revisits.repartition("page_id").distinct()
 
 
 def write_archive(pages: DataFrame, path: str, smallest: int = SMALLEST_SHARED) -> None:
