@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 THRESHOLD = 0.7
@@ -27,9 +27,14 @@ _PAIR, _SKIP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 @dataclass(frozen=True)
 class Training:
-    """Parameters of a fit. ``max_rows`` labelled rows at most are used, chosen by a hash of their id."""
+    """Parameters of a fit.
+
+    At most ``max_rows`` labelled rows are used, in the order of a hash of their id, and of these only as many as have
+    ``max_features`` features together. So very long texts cannot overfill the one task that trains.
+    """
 
     max_rows: int = 24_000
+    max_features: int = 1 << 26
     epochs: int = 6
     bits: int = 20
     alpha: float = 1.0
@@ -99,7 +104,7 @@ def fit(docs: DataFrame, labels: DataFrame, p: Training = Training()) -> Weights
     """Fit on ``labels(doc_id, toxic)`` joined to ``docs(doc_id, text)``.
 
     Texts are hashed where they are read; one task then trains on the chosen rows, which
-    ``p.max_rows`` bounds. Null labels are left out; a document labelled twice counts as toxic if
+    ``p`` bounds. Null labels are left out; a document labelled twice counts as toxic if
     either label says so. Without any labelled row all weights are zero and every score is 0.5.
     """
 
@@ -114,9 +119,12 @@ def fit(docs: DataFrame, labels: DataFrame, p: Training = Training()) -> Weights
         return pd.DataFrame({"feature": np.append(used, -1), "value": np.append(w[used], bias)})
 
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(p.max_rows)
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    chosen = known.orderBy(*order).limit(p.max_rows)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most max_rows pairs of numbers
     hashed = rows.select("doc_id", "toxic", features("text").alias("features"))
+    upto = F.sum(F.size("features")).over(Window.orderBy(*order))
+    hashed = hashed.withColumn("upto", upto).where(F.col("upto") <= p.max_features).drop("upto")
     fitted = hashed.groupBy().applyInPandas(train, "feature long, value double").toPandas()
     feature, value = fitted["feature"].to_numpy(np.int64), fitted["value"].to_numpy(float)
     return Weights(p.bits, float(value[feature < 0].sum()), feature[feature >= 0], value[feature >= 0])
