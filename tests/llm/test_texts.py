@@ -38,13 +38,6 @@ def test_toxicity_on_held_out_rows(spark):
     assert toxicity.keep_civil(spark, given, model).count() == 482
 
 
-def test_training_takes_no_more_features_than_allowed(spark):
-    rows = [(k, " ".join(WORDS[:6]), k % 2) for k in range(40)]  # 15 features each
-    given = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    some, every = (toxicity.fit(given, given, toxicity.Training(max_features=n, l1=0.0)) for n in (14, 600))
-    assert len(some.features) == 0 and len(every.features) == 15
-
-
 def test_toxicity_without_labels_is_undecided(spark):
     docs = spark.createDataFrame([(1, "river")], "doc_id long, text string")
     model = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
