@@ -49,8 +49,8 @@ def load_objects(spark: SparkSession, bucket: str, table: str, first: dt.date =
     lines = files.read_csv_by_header(spark, groups, BAR_DATA_COLUMNS, with_path=True, line_breaks=True)
     key = files.object_key(F.col("file_path"), root)
     rows = lines.select(key.alias("object_key"), *BAR_DATA_COLUMNS).withColumn("folder_date", key_folder_date())
-    # Rebalancing keeps a day in few files and still spreads a day that has most of the rows.
-    rows.hint("rebalance", "folder_date").write.partitionBy("folder_date").parquet(f"{table}/rows/v={number}")
+    # The lines of an object have one date, so no shuffle is needed to keep a day in few files.
+    rows.write.partitionBy("folder_date").parquet(f"{table}/rows/v={number}")
     return sum(map(len, groups.values()))
 
 
