@@ -387,13 +387,12 @@ def validation_reason():
 def validate_bars(bars: DataFrame, path: str) -> DataFrame:
     """Write clean lines to ``path/outcome=clean`` and failing ones, with a reason, to ``path/outcome=quarantine``.
 
-    One pass over the input. Returns the failing lines.
+    The two are written one after the other: a single write by outcome would sort all lines. Returns the failing lines.
     """
-    outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    tagged = bars.withColumn("reason", validation_reason()).withColumn("outcome", outcome)
-    tagged.write.partitionBy("outcome").parquet(path)
-    written = bars.sparkSession.read.schema(tagged.schema).parquet(path)
-    return written.where("outcome = 'quarantine'").select("object_key", "line_no", "reason")
+    tagged = bars.withColumn("reason", validation_reason())
+    tagged.where("reason IS NULL").write.parquet(f"{path}/outcome=clean")
+    tagged.where("reason IS NOT NULL").write.parquet(f"{path}/outcome=quarantine")
+    return bars.sparkSession.read.schema(tagged.schema).parquet(f"{path}/outcome=quarantine").select("object_key", "line_no", "reason")
 
 
 def bars_validate(spark: SparkSession, root: str) -> DataFrame:
