@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.bars import in_morning, report_columns
 from tidepool.plans.bars import BAR_KEY
-from tidepool.session import work_dir
+from tidepool.session import partitions_for, work_dir
 from tidepool.sources.day_table import merge, read_days
 from tidepool.sources.snapshots import DAILY_PREFIX, finished_in_listing
 from tidepool.sources.tables import report_objects, report_rows, trade_bars
@@ -109,7 +109,8 @@ def compare_bars(published: DataFrame, source: DataFrame) -> DataFrame:
     prices = [*BAR_KEY, "StartPrice", "EndPrice"]
     both = published.select(*prices, "snapshot", F.lit(False).alias("sourced")).unionByName(
         source.select(*prices, F.lit(None).cast("string").alias("snapshot"), F.lit(True).alias("sourced")))
-    pairs = both.groupBy(*prices).agg(F.max("snapshot").alias("snapshot"), F.max("sourced").alias("sourced"))
+    # One shuffle by bar serves all that follows.
+    pairs = both.repartition(partitions_for(both), *BAR_KEY).groupBy(*prices).agg(F.max("snapshot").alias("snapshot"), F.max("sourced").alias("sourced"))
     newest = F.max("snapshot").over(Window.partitionBy(*BAR_KEY))
     current = F.coalesce(F.col("snapshot") == newest, F.lit(False))
     bars = pairs.select(*BAR_KEY, "sourced", current.alias("current")).where("sourced OR current").groupBy(*BAR_KEY)

@@ -11,10 +11,13 @@ import tempfile
 import uuid
 
 from pyspark import SparkConf
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "spark.checkpoint.dir"
 
+#: Rows that one task groups or sorts in memory, on average.
+TASK_ROWS = 1_000_000
+
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tidepool") -> SparkSession:
     """A local session with the settings the jobs assume (UTC, AQE, no UI)."""
@@ -48,6 +51,11 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """A number of partitions by rows. Spark goes by compressed bytes, of which repetitive rows have few, and then gives a task too many."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // TASK_ROWS + 1)
+
+
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, uniquely named folder under the shared root for one run of one job."""
     path = f"{shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
