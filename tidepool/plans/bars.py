@@ -293,8 +293,9 @@ def morning_returns(spark: SparkSession, root: str) -> DataFrame:
     Rows are matched by their distance in time, not by their position, so no return spans a gap. The one
     shuffle, by instrument and day, serves the choice of a price per minute and the look back.
     """
-    valid = trade_bars(spark, root).where(valid_bar() & B.in_morning() & (F.col("EndPrice") > 0) & ~F.isnan("EndPrice"))
-    per_minute = valid.select("ISIN", "Date", "Time", "EndPrice").repartition("ISIN", "Date")
+    bars = trade_bars(spark, root)
+    valid = bars.where(valid_bar() & B.in_morning() & (F.col("EndPrice") > 0) & ~F.isnan("EndPrice"))
+    per_minute = valid.select("ISIN", "Date", "Time", "EndPrice").repartition(partitions_for(bars), "ISIN", "Date")
     per_minute = per_minute.groupBy("ISIN", "Date", "Time").agg(F.min("EndPrice").alias("EndPrice"))
     minute_before = Window.partitionBy("ISIN", "Date").orderBy(minute_of_day()).rangeBetween(-1, -1)
     before = F.first("EndPrice").over(minute_before)
