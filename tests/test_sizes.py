@@ -9,6 +9,7 @@ from tidepool.plans import bars as J
 from tidepool.plans import history as H
 from tidepool.sources.day_table import latest_in_days
 from tidepool.sources.tables import trade_bars
+from tidepool.streaming import price_jumps
 
 
 @pytest.fixture
@@ -26,6 +27,15 @@ def test_published_bars_are_dealt_out_by_rows(spark, sf001, small_tasks):
     assert H.compare_bars(bars.withColumn("snapshot", F.lit("s")), bars).rdd.getNumPartitions() == 2 * bars.count() // 2_000 + 1
 
 
+def test_lines_of_a_micro_batch_are_dealt_out_by_rows(spark, small_tasks):
+    minute = F.format_string("%02d:%02d", F.floor(F.col("id") / 60) % 24, F.col("id") % 60)
+    lines = spark.range(50_000).select(
+        F.concat(F.lit("A"), F.col("id") % 97).alias("ISIN"), F.lit("2023-01-02").alias("Date"), minute.alias("Time"), F.lit(1.0).alias("EndPrice"),
+        F.lit(0).cast("timestamp").alias("last_modified"), F.lit("a.csv").alias("object_key"), F.col("id").alias("line_no"))
+    known = spark.createDataFrame([], price_jumps.STATE_SCHEMA)
+    assert price_jumps.replacements(lines, known).rdd.getNumPartitions() == 26
+
+
 def test_latest_lines_are_shuffled_once_and_come_sorted_by_day(spark, sf001):
     rows = trade_bars(spark, sf001).where("ISIN IS NOT NULL AND Date IS NOT NULL AND Time IS NOT NULL")
     latest = latest_in_days(rows, J.BAR_KEY, ["object_key", "line_no"])
